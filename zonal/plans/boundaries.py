@@ -200,3 +200,52 @@ def boundary_quality(spark: SparkSession, folder: str, quarantine: str | None =
     bad_t.write.mode("overwrite").parquet(f"{target}/tract")
     bad_z.write.mode("overwrite").parquet(f"{target}/zone")
     return report
+
+
+def reproject_forward(spark: SparkSession, folder: str) -> DataFrame:
+    """Every tract boundary in state-plane feet (EPSG:2263)."""
+    from zonal.functions.crs import to_state_plane
+
+    return read_tracts(spark, folder).select("GEOID", to_state_plane("geometry").alias("geometry"))
+
+
+def reproject_wgs84(spark: SparkSession, folder: str) -> DataFrame:
+    """Tract boundaries projected to state-plane feet and back to degrees
+    (srid 4326): the round trip of every tract."""
+    from zonal.functions.crs import to_wgs84
+
+    return reproject_forward(spark, folder).select("GEOID", to_wgs84("geometry").alias("geometry"))
+
+
+def tract_features(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Every distinct tract boundary as a GeoJSON feature line; written as
+    line-delimited text files and returned as (GEOID, feature)."""
+    from zonal.operators.export import feature, write_lines
+
+    tracts = read_tracts(spark, folder).dropDuplicates(["GEOID"])
+    out = tracts.select("GEOID", feature(["GEOID", "NAME", "ALAND", "AWATER"]).alias("feature"))
+    target = output or run_dir(spark, "tract_features")
+    write_lines(out, "feature", target)
+    return spark.read.text(target).select(
+        F.get_json_object("value", "$.properties.GEOID").alias("GEOID"), F.col("value").alias("feature")
+    )
+
+
+def county_feature_collections(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """One GeoJSON FeatureCollection per county, written one file per county.
+
+    A collection is a single JSON document, so each county's features meet
+    in one task; counties are bounded in size by census design."""
+    from zonal.operators.export import collections, feature
+
+    tracts = read_tracts(spark, folder).dropDuplicates(["GEOID"])
+    feats = tracts.select("STATEFP", "COUNTYFP", feature(["GEOID", "NAME"]).alias("feature"))
+    coll = collections(feats, ["STATEFP", "COUNTYFP"])
+    target = output or run_dir(spark, "county_collections")
+    # the table keeps codes as text columns; only the files are laid out per county
+    coll.write.mode("overwrite").parquet(f"{target}/table")
+    written = spark.read.parquet(f"{target}/table")
+    written.select("STATEFP", "COUNTYFP", "collection").repartition("STATEFP", "COUNTYFP").write.mode(
+        "overwrite"
+    ).partitionBy("STATEFP", "COUNTYFP").text(f"{target}/geojson")
+    return written.select("STATEFP", "COUNTYFP", F.col("features").cast("long").alias("features"), "collection")
