@@ -35,6 +35,21 @@ def n_vertices(geom: Column | str) -> Column:
     return F.size(vertices(geom)).cast("long")
 
 
+def bbox(geom: Column | str) -> Column:
+    """struct(xmin, ymin, xmax, ymax) over every vertex (holes included);
+    null when there is no vertex."""
+    v = vertices(geom)
+    xs = F.transform(v, lambda p: p[0])
+    ys = F.transform(v, lambda p: p[1])
+    box = F.struct(
+        F.array_min(xs).alias("xmin"),
+        F.array_min(ys).alias("ymin"),
+        F.array_max(xs).alias("xmax"),
+        F.array_max(ys).alias("ymax"),
+    )
+    return F.when(F.size(v) > 0, box)
+
+
 def bbox_columns(geom: Column | str, prefix: str = "") -> list[Column]:
     """xmin, ymin, xmax, ymax over every vertex (holes included)."""
     v = vertices(geom)

@@ -46,17 +46,17 @@ def _exact_orient(ax, ay, bx, by, cx, cy) -> int:
 
 def orient(ax, ay, bx, by, cx, cy) -> np.ndarray:
     """Sign of the turn a -> b -> c: 1 left, -1 right, 0 collinear (exact)."""
-    ax, ay, bx, by, cx, cy = np.broadcast_arrays(
-        *(np.asarray(v, dtype=np.float64) for v in (ax, ay, bx, by, cx, cy))
-    )
     left = (bx - ax) * (cy - ay)
     right = (by - ay) * (cx - ax)
-    det = left - right
+    det = np.asarray(left - right, dtype=np.float64)
     sign = np.atleast_1d(np.sign(det).astype(np.int8))
     bound = _ORIENT_BOUND * (np.abs(left) + np.abs(right))
-    unsure = np.atleast_1d((np.abs(det) <= bound) & ~((left == 0) & (right == 0)))
+    unsure = np.atleast_1d((np.abs(det) <= bound) & np.logical_not((left == 0) & (right == 0)))
     if unsure.any():
-        flat = [np.atleast_1d(v) for v in (ax, ay, bx, by, cx, cy)]
+        flat = [
+            np.atleast_1d(v)
+            for v in np.broadcast_arrays(*(np.asarray(v, dtype=np.float64) for v in (ax, ay, bx, by, cx, cy)))
+        ]
         for idx in zip(*np.nonzero(unsure)):
             sign[idx] = _exact_orient(*(v[idx] for v in flat))
     return sign.reshape(det.shape)
@@ -93,12 +93,17 @@ def locate(px, py, edges: np.ndarray) -> np.ndarray:
     out = np.full(px.shape[0], -1, dtype=np.int8)
     if edges.shape[0] == 0 or px.shape[0] == 0:
         return out
+    # edges whose y-span misses every point can neither be crossed by a
+    # point's ray nor carry a point on them
+    lo, hi = py.min(), py.max()
+    edges = edges[(np.maximum(edges[:, 1], edges[:, 3]) >= lo) & (np.minimum(edges[:, 1], edges[:, 3]) <= hi)]
+    if edges.shape[0] == 0:
+        return out
     step = max(1, _CHUNK // max(1, edges.shape[0]))
     x1, y1, x2, y2 = (edges[:, i][None, :] for i in range(4))
     for s in range(0, px.shape[0], step):
         qx = px[s : s + step, None]
         qy = py[s : s + step, None]
-        # only edges whose y-span reaches the point matter for either test
         o = orient(x1, y1, x2, y2, qx, qy)
         on = (
             (o == 0)
@@ -149,8 +154,10 @@ def interior_point(part):
     return ((starts[j] + ends[j]) / 2.0, y)
 
 
-def _split_params(b_edges: np.ndarray, a_edges: np.ndarray) -> list[np.ndarray]:
-    """For each edge of b, the parameters in [0, 1] where it meets a's edges."""
+def _piece_midpoints(b_edges: np.ndarray, a_edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Split each edge of b wherever it meets an edge of a (crossings,
+    touches and shared collinear stretches) and return the midpoints of all
+    pieces, for every edge at once."""
     px, py, qx, qy = (b_edges[:, i][:, None] for i in range(4))
     rx, ry, sx, sy = (a_edges[:, i][None, :] for i in range(4))
     dx, dy = qx - px, qy - py
@@ -160,22 +167,30 @@ def _split_params(b_edges: np.ndarray, a_edges: np.ndarray) -> list[np.ndarray]:
     with np.errstate(divide="ignore", invalid="ignore"):
         t = (wx * ey - wy * ex) / den
         u = (wx * dy - wy * dx) / den
-    cross_hit = (den != 0) & (t >= 0) & (t <= 1) & (u >= 0) & (u <= 1)
-    # parallel edges: endpoints of a's edge lying on b's edge
-    o_r = orient(px, py, qx, qy, rx, ry)
-    o_s = orient(px, py, qx, qy, sx, sy)
-    ll = dx * dx + dy * dy
-    with np.errstate(divide="ignore", invalid="ignore"):
+        ll = dx * dx + dy * dy
         tr = (wx * dx + wy * dy) / ll
         ts = ((sx - px) * dx + (sy - py) * dy) / ll
+    cross_hit = (den != 0) & (t >= 0) & (t <= 1) & (u >= 0) & (u <= 1)
     par = den == 0
-    r_hit = par & (o_r == 0) & (tr >= 0) & (tr <= 1)
-    s_hit = par & (o_s == 0) & (ts >= 0) & (ts <= 1)
-    out = []
-    for i in range(b_edges.shape[0]):
-        ps = [np.array([0.0, 1.0]), t[i][cross_hit[i]], tr[i][r_hit[i]], ts[i][s_hit[i]]]
-        out.append(np.unique(np.clip(np.concatenate(ps), 0.0, 1.0)))
-    return out
+    # parallel edges: endpoints of a's edge lying on b's edge
+    r_hit = par & (tr >= 0) & (tr <= 1)
+    s_hit = par & (ts >= 0) & (ts <= 1)
+    if r_hit.any():
+        r_hit &= orient(px, py, qx, qy, rx, ry) == 0
+    if s_hit.any():
+        s_hit &= orient(px, py, qx, qy, sx, sy) == 0
+    m = b_edges.shape[0]
+    rows = np.broadcast_to(np.arange(m)[:, None], t.shape)
+    edge_ids = np.concatenate([np.arange(m), np.arange(m), rows[cross_hit], rows[r_hit], rows[s_hit]])
+    params = np.concatenate([np.zeros(m), np.ones(m), t[cross_hit], tr[r_hit], ts[s_hit]])
+    params = np.clip(params, 0.0, 1.0)
+    order = np.lexsort((params, edge_ids))
+    edge_ids, params = edge_ids[order], params[order]
+    same = (edge_ids[1:] == edge_ids[:-1]) & (params[1:] > params[:-1])
+    e = edge_ids[:-1][same]
+    mid = (params[:-1][same] + params[1:][same]) / 2.0
+    x1, y1, x2, y2 = (b_edges[e, i] for i in range(4))
+    return x1 + mid * (x2 - x1), y1 + mid * (y2 - y1)
 
 
 def boundary_enters(b_edges: np.ndarray, a_edges: np.ndarray, a_box) -> bool:
@@ -205,13 +220,12 @@ def boundary_enters(b_edges: np.ndarray, a_edges: np.ndarray, a_box) -> bool:
     step = max(1, _CHUNK // max(1, a_near.shape[0]))
     for s in range(0, cand.shape[0], step):
         chunk = cand[s : s + step]
-        params = _split_params(chunk, a_near) if a_near.shape[0] else [np.array([0.0, 1.0])] * chunk.shape[0]
-        for (x1, y1, x2, y2), ts in zip(chunk, params):
-            mids = (ts[:-1] + ts[1:]) / 2.0
-            mx.append(x1 + mids * (x2 - x1))
-            my.append(y1 + mids * (y2 - y1))
-    if not mx:
-        return False
+        if a_near.shape[0]:
+            x, y = _piece_midpoints(chunk, a_near)
+        else:
+            x, y = (chunk[:, 0] + chunk[:, 2]) / 2.0, (chunk[:, 1] + chunk[:, 3]) / 2.0
+        mx.append(x)
+        my.append(y)
     loc = locate(np.concatenate(mx), np.concatenate(my), a_edges)
     return bool((loc == 1).any())
 

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zonal.functions.geometry import bbox_columns, is_empty
+from zonal.functions.geometry import bbox, is_empty
 
 # Smallest grid level: cells of 2**-60 units; degenerate (zero-extent) boxes
 # use it instead of log2(0).
@@ -37,11 +37,13 @@ _MIN_LEVEL = -60
 
 def prepare(df: DataFrame, ids: Sequence[str], geom: str = "geometry", prefix: str = "") -> DataFrame:
     """Id columns, the geometry and its bounding box; drops null/empty
-    geometry (which lies in nothing and holds nothing)."""
-    return df.where(~is_empty(geom)).select(
-        *[F.col(c) for c in ids],
-        F.col(geom).alias(f"{prefix}geometry"),
-        *bbox_columns(geom, prefix),
+    geometry (which lies in nothing and holds nothing).  The box is computed
+    in one pass and reused by every later condition."""
+    boxed = df.select(*[F.col(c) for c in ids], F.col(geom).alias(f"{prefix}geometry"), bbox(geom).alias("_bb"))
+    return boxed.where(F.col("_bb").isNotNull()).select(
+        *ids,
+        f"{prefix}geometry",
+        *[F.col(f"_bb.{k}").alias(f"{prefix}{k}") for k in ("xmin", "ymin", "xmax", "ymax")],
     )
 
 
@@ -149,8 +151,18 @@ def _relate_batches(id_cols: Sequence[str]):
     return run
 
 
+def refine_partitions(df: DataFrame) -> int:
+    """Partitions for the Python refinement step: enough to keep every core
+    busy.  An explicit count, so adaptive execution does not coalesce this
+    CPU-heavy (but byte-light) stage into a few tasks."""
+    spark = df.sparkSession
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(2 * spark.sparkContext.defaultParallelism, shuffle)
+
+
 def relate_pairs(pairs: DataFrame, id_cols: Sequence[str]) -> DataFrame:
     """Exact (within, meets) for each candidate pair, in Arrow batches."""
+    pairs = pairs.repartition(refine_partitions(pairs), *id_cols)
     src = pairs.select(
         *id_cols,
         F.col("u_geometry.coords").alias("u_coords"),
@@ -171,11 +183,15 @@ def containment_pairs(
     mode: str = "contains",
 ) -> DataFrame:
     """(unit ids, zone ids, within, meets) for candidate pairs of distinct
-    units and zones with non-empty geometry."""
-    u = prepare(units.dropDuplicates(list(unit_ids)), unit_ids, prefix="u_")
-    z = prepare(zones.dropDuplicates(list(zone_ids)), zone_ids, prefix="z_")
+    units and zones with non-empty geometry.
+
+    Rows repeated with the same ids are copies, so they are removed from the
+    small result rather than by shuffling whole geometries up front."""
+    u = prepare(units, unit_ids, prefix="u_")
+    z = prepare(zones, zone_ids, prefix="z_")
     pairs = candidate_pairs(u, z, mode)
-    return relate_pairs(pairs, list(unit_ids) + list(zone_ids))
+    ids = list(unit_ids) + list(zone_ids)
+    return relate_pairs(pairs, ids).dropDuplicates(ids)
 
 
 def within_matches(units: DataFrame, zones: DataFrame, unit_ids=("GEOID",), zone_ids=("nta_code", "nta_name")) -> DataFrame:
@@ -207,7 +223,7 @@ def point_zone_matches(
 ) -> DataFrame:
     """(point ids, zone ids) where the zone contains the point, boundary
     included and holes excluded (grid join, then an exact test in Arrow)."""
-    z = prepare(zones.dropDuplicates(list(zone_ids)), zone_ids, prefix="z_")
+    z = prepare(zones, zone_ids, prefix="z_")
     p = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
         *point_ids,
         F.col(x).alias("u_xmin"),
@@ -216,6 +232,7 @@ def point_zone_matches(
         F.col(y).alias("u_ymax"),
     )
     pairs = candidate_pairs(p, z, "contains")
+    pairs = pairs.repartition(refine_partitions(pairs), *point_ids)
     src = pairs.select(*point_ids, *zone_ids, F.col("u_xmin").alias("px"), F.col("u_ymin").alias("py"),
                        F.col("z_geometry.coords").alias("z_coords"))
     ids = list(point_ids) + list(zone_ids)
@@ -234,4 +251,4 @@ def point_zone_matches(
                     inside[i] = bool(locate([px[i]], [py[i]], edges_of(all_rings(g)))[0] >= 0)
             yield pa.RecordBatch.from_arrays([b.column(c) for c in ids] + [pa.array(inside)], names=ids + ["inside"])
 
-    return src.mapInArrow(run, schema).where("inside").select(*ids)
+    return src.mapInArrow(run, schema).where("inside").select(*ids).distinct()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonal.functions.geometry import bbox_columns, has_parts, is_empty, n_vertices, ring_problems, with_srid
+from zonal.functions.geometry import bbox, has_parts, is_empty, n_vertices, ring_problems, with_srid
 from zonal.functions.text import compose_geoid
 from zonal.operators import spatial
 from zonal.plans.params import DEFAULT, RunParams
@@ -131,9 +131,11 @@ def crosswalk_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 def tract_extents(spark: SparkSession, folder: str) -> DataFrame:
     """Bounding box and vertex count of each tract boundary."""
-    tracts = read_tracts(spark, folder).dropDuplicates(["GEOID"])
+    tracts = read_tracts(spark, folder)
     ok = F.col("geometry").isNotNull() & (F.coalesce(n_vertices("geometry"), F.lit(0)) > 0)
-    return tracts.where(ok).select("GEOID", *bbox_columns("geometry"), n_vertices("geometry").alias("n_vertices"))
+    ext = tracts.where(ok).select("GEOID", bbox("geometry").alias("_bb"), n_vertices("geometry").alias("n_vertices"))
+    # copies share a GEOID; dedupe the small extent rows, not the geometry
+    return ext.select("GEOID", "_bb.xmin", "_bb.ymin", "_bb.xmax", "_bb.ymax", "n_vertices").dropDuplicates(["GEOID"])
 
 
 def boundary_problems(tracts: DataFrame, zones: DataFrame) -> DataFrame:
