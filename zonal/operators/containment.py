@@ -251,3 +251,42 @@ def relate(a, b) -> tuple[bool, bool]:
     within = (not enters) and bool(inside.all()) and len(points) == len([p for p in a if len(p)])
     meets = enters or bool((loc == 1).any())
     return within, meets
+
+
+def boundaries_intersect(a_edges: np.ndarray, b_edges: np.ndarray) -> bool:
+    """True when some edge of a and some edge of b share a point (closed
+    segments: crossings, touches and collinear overlaps all count)."""
+    if a_edges.shape[0] == 0 or b_edges.shape[0] == 0:
+        return False
+    # keep only edges of each side that reach the other side's box
+    bx0, by0 = np.minimum(b_edges[:, 0], b_edges[:, 2]).min(), np.minimum(b_edges[:, 1], b_edges[:, 3]).min()
+    bx1, by1 = np.maximum(b_edges[:, 0], b_edges[:, 2]).max(), np.maximum(b_edges[:, 1], b_edges[:, 3]).max()
+    a = a_edges[
+        (np.maximum(a_edges[:, 0], a_edges[:, 2]) >= bx0) & (np.minimum(a_edges[:, 0], a_edges[:, 2]) <= bx1)
+        & (np.maximum(a_edges[:, 1], a_edges[:, 3]) >= by0) & (np.minimum(a_edges[:, 1], a_edges[:, 3]) <= by1)
+    ]
+    if a.shape[0] == 0:
+        return False
+    px, py, qx, qy = (a[:, i][:, None] for i in range(4))
+    rx, ry, sx, sy = (b_edges[:, i][None, :] for i in range(4))
+    boxes = (
+        (np.maximum(px, qx) >= np.minimum(rx, sx)) & (np.maximum(rx, sx) >= np.minimum(px, qx))
+        & (np.maximum(py, qy) >= np.minimum(ry, sy)) & (np.maximum(ry, sy) >= np.minimum(py, qy))
+    )
+    if not boxes.any():
+        return False
+    d1 = orient(px, py, qx, qy, rx, ry)
+    d2 = orient(px, py, qx, qy, sx, sy)
+    d3 = orient(rx, ry, sx, sy, px, py)
+    d4 = orient(rx, ry, sx, sy, qx, qy)
+    proper = (d1 * d2 <= 0) & (d3 * d4 <= 0)
+    # all four collinear: the box overlap already decides
+    return bool((boxes & proper).any())
+
+
+def intersects(a, b) -> bool:
+    """Closed sets meet: interiors meet or boundaries share a point."""
+    a_edges, b_edges = edges_of(all_rings(a)), edges_of(all_rings(b))
+    if boundaries_intersect(a_edges, b_edges):
+        return True
+    return relate(a, b)[1]

@@ -252,3 +252,29 @@ def point_zone_matches(
             yield pa.RecordBatch.from_arrays([b.column(c) for c in ids] + [pa.array(inside)], names=ids + ["inside"])
 
     return src.mapInArrow(run, schema).where("inside").select(*ids).distinct()
+
+
+def touching_pairs(units: DataFrame, unit_id: str = "GEOID") -> DataFrame:
+    """(id, neighbour) for distinct units whose closed boundaries meet
+    (shared edges or corners); each unordered pair appears in both orders."""
+    u = prepare(units, [unit_id], prefix="u_")
+    z = prepare(units.withColumnRenamed(unit_id, "_other"), ["_other"], prefix="z_")
+    pairs = candidate_pairs(u, z, "intersects").where(F.col(unit_id) != F.col("_other"))
+    pairs = pairs.repartition(refine_partitions(pairs), unit_id)
+    src = pairs.select(
+        unit_id, "_other", F.col("u_geometry.coords").alias("u_coords"), F.col("z_geometry.coords").alias("z_coords")
+    )
+    schema = T.StructType([src.schema[unit_id], T.StructField("neighbour", T.StringType()), T.StructField("touch", T.BooleanType())])
+
+    def run(batches):
+        from zonal.operators.containment import intersects
+
+        for b in batches:
+            a_g = decode_coords(b.column("u_coords"))
+            z_g = decode_coords(b.column("z_coords"))
+            hit = np.array([bool(x is not None and y is not None and intersects(x, y)) for x, y in zip(a_g, z_g)], dtype=bool)
+            yield pa.RecordBatch.from_arrays(
+                [b.column(unit_id), b.column("_other"), pa.array(hit)], names=[unit_id, "neighbour", "touch"]
+            )
+
+    return src.mapInArrow(run, schema).where("touch").select(unit_id, "neighbour").distinct()

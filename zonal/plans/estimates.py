@@ -24,6 +24,7 @@ from zonal.operators.prices import (
     validate_price_index,
 )
 from zonal.plans.params import DEFAULT, RunParams
+from zonal.session import cut_lineage
 from zonal.sources.tables import read_estimates, read_price_index
 
 
@@ -206,3 +207,73 @@ def approx_county_quantiles(spark: SparkSession, folder: str, accuracy: int = 10
         F.col("_q")[0].alias("p10"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p90"),
         "n",
     )
+
+
+def impute_missing_estimates(spark: SparkSession, folder: str, params: RunParams = DEFAULT) -> DataFrame:
+    """A complete tract-by-year panel for maps.
+
+    Every tract with current rows gets every survey year of the run.  A
+    usable value (a number that is not a no-estimate code) is kept as
+    observed.  A gap is filled from the same tract's other years: linear
+    interpolation between the nearest usable years before and after, or the
+    nearest usable year when only one side exists.  A tract with no usable
+    year at all takes the median of its touching neighbour tracts' values
+    for that year (observed or filled from time).  ``method`` says which
+    rule produced ``imputed``; it is null when nothing could fill the gap.
+    """
+    from pyspark.sql import Window
+
+    from zonal.operators import spatial
+    from zonal.session import ship_package
+    from zonal.sources.tables import read_tracts
+
+    ship_package(spark)
+    cur = current_estimates(read_estimates(spark, folder), params.years)
+    usable = F.when(F.col("value").isNotNull() & ~is_no_estimate("value") & (F.col("value") >= 0), F.col("value"))
+    years = spark.range(params.first_year, params.last_year + 1).select(F.col("id").cast("int").alias("year"))
+    tracts = cur.select("geoid").distinct()
+    grid = tracts.crossJoin(F.broadcast(years))  # years: at most the run's year span
+    panel = grid.join(cur.select("geoid", "year", "value", usable.alias("_u")), ["geoid", "year"], "left")
+
+    # per tract: a window over at most the run's years
+    w = Window.partitionBy("geoid").orderBy("year")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    after = w.rowsBetween(1, Window.unboundedFollowing)
+    yr = F.when(F.col("_u").isNotNull(), F.col("year"))
+    filled = panel.select(
+        "geoid", "year", "value", "_u",
+        F.last("_u", ignorenulls=True).over(before).alias("_pv"),
+        F.last(yr, ignorenulls=True).over(before).alias("_py"),
+        F.first("_u", ignorenulls=True).over(after).alias("_nv"),
+        F.first(yr, ignorenulls=True).over(after).alias("_ny"),
+    )
+    interp = F.col("_pv") + (F.col("_nv") - F.col("_pv")) * (F.col("year") - F.col("_py")) / (F.col("_ny") - F.col("_py"))
+    temporal = filled.select(
+        "geoid", "year", "value",
+        F.when(F.col("_u").isNotNull(), F.col("_u"))
+        .when(F.col("_pv").isNotNull() & F.col("_nv").isNotNull(), interp)
+        .otherwise(F.coalesce("_pv", "_nv")).alias("_t"),
+        F.when(F.col("_u").isNotNull(), F.lit("observed"))
+        .when(F.col("_pv").isNotNull() & F.col("_nv").isNotNull(), F.lit("interpolated"))
+        .when(F.col("_pv").isNotNull() | F.col("_nv").isNotNull(), F.lit("carried")).alias("_m"),
+    )
+    temporal = cut_lineage(temporal)
+    neighbours = spatial.touching_pairs(read_tracts(spark, folder).select("GEOID", "geometry"))
+    empty_tracts = temporal.where(F.col("_t").isNull()).select("geoid", "year")
+    from_neighbours = (
+        empty_tracts.join(neighbours.withColumnRenamed("GEOID", "_gid"), F.col("geoid") == F.col("_gid"))
+        .join(
+            temporal.where(F.col("_t").isNotNull()).select(F.col("geoid").alias("neighbour"), "year", F.col("_t").alias("_nt")),
+            ["neighbour", "year"],
+        )
+        .groupBy("geoid", "year")
+        .agg(F.percentile("_nt", F.lit(0.5)).alias("_s"))
+    )
+    out = temporal.join(from_neighbours, ["geoid", "year"], "left")
+    return out.select(
+        "geoid",
+        "year",
+        "value",
+        F.coalesce("_t", "_s").alias("imputed"),
+        F.when(F.col("_m").isNotNull(), F.col("_m")).when(F.col("_s").isNotNull(), F.lit("neighbours")).alias("method"),
+    )
