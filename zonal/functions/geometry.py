@@ -36,18 +36,21 @@ def n_vertices(geom: Column | str) -> Column:
 
 
 def bbox(geom: Column | str) -> Column:
-    """struct(xmin, ymin, xmax, ymax) over every vertex (holes included);
-    null when there is no vertex."""
+    """struct(xmin, ymin, xmax, ymax) over every vertex (holes included).
+
+    Fields are never null (NaN for a geometry without vertices, which
+    callers drop first): nullable fields would make the optimizer add
+    not-null filters that evaluate the vertex scans a second time."""
     v = vertices(geom)
     xs = F.transform(v, lambda p: p[0])
     ys = F.transform(v, lambda p: p[1])
-    box = F.struct(
-        F.array_min(xs).alias("xmin"),
-        F.array_min(ys).alias("ymin"),
-        F.array_max(xs).alias("xmax"),
-        F.array_max(ys).alias("ymax"),
+    nan = F.lit(float("nan"))
+    return F.struct(
+        F.coalesce(F.array_min(xs), nan).alias("xmin"),
+        F.coalesce(F.array_min(ys), nan).alias("ymin"),
+        F.coalesce(F.array_max(xs), nan).alias("xmax"),
+        F.coalesce(F.array_max(ys), nan).alias("ymax"),
     )
-    return F.when(F.size(v) > 0, box)
 
 
 def bbox_columns(geom: Column | str, prefix: str = "") -> list[Column]:

@@ -29,6 +29,14 @@ def pivot_years(
     without any row has no column); pass ``years`` to fix the schema.  Passing
     the values to ``pivot`` avoids Spark's own distinct-values job and keeps
     the columns in year order."""
-    ys = list(years) if years is not None else present_years(df, year_col)
+    if years is None:
+        # the long table is computed once: years are read from the stored
+        # copy and the pivot runs over it, instead of planning it twice
+        from zonal.session import cut_lineage
+
+        df = cut_lineage(df)
+        ys = present_years(df, year_col)
+    else:
+        ys = list(years)
     wide = df.groupBy(*keys).pivot(year_col, ys).agg(agg(value))
     return wide.select(*keys, *[F.col(str(y)).cast("double").alias(f"{prefix}{y}") for y in ys])

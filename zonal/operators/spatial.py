@@ -39,8 +39,9 @@ def prepare(df: DataFrame, ids: Sequence[str], geom: str = "geometry", prefix: s
     """Id columns, the geometry and its bounding box; drops null/empty
     geometry (which lies in nothing and holds nothing).  The box is computed
     in one pass and reused by every later condition."""
-    boxed = df.select(*[F.col(c) for c in ids], F.col(geom).alias(f"{prefix}geometry"), bbox(geom).alias("_bb"))
-    return boxed.where(F.col("_bb").isNotNull()).select(
+    present = df.where(F.coalesce(F.size(F.col(geom).getField("coords")), F.lit(0)) > 0).where(~is_empty(geom))
+    boxed = present.select(*[F.col(c) for c in ids], F.col(geom).alias(f"{prefix}geometry"), bbox(geom).alias("_bb"))
+    return boxed.select(
         *ids,
         f"{prefix}geometry",
         *[F.col(f"_bb.{k}").alias(f"{prefix}{k}") for k in ("xmin", "ymin", "xmax", "ymax")],
