@@ -285,16 +285,16 @@ def top_zones_by_growth(spark: SparkSession, folder: str, params: RunParams = DE
 
 
 def zone_rank_by_year(spark: SparkSession, folder: str, params: RunParams = DEFAULT) -> DataFrame:
-    """Dense rank of zones within each year by constant-price median, highest first."""
-    m = zone_base_medians(spark, folder, params).where(F.col("median_base").isNotNull())
-    w = Window.partitionBy("year").orderBy(F.desc("median_base"))
-    return m.select(
-        "year",
-        *ZONE,
-        "median_base",
-        F.dense_rank().over(w).cast("int").alias("rank"),
-        F.count(F.lit(1)).over(Window.partitionBy("year")).alias("zones"),
-    )
+    """Dense rank of zones within each year by constant-price median, highest first.
+
+    The rank is computed in value buckets per year (see
+    ``zonal.operators.ranking``), so a year's zones do not meet in one task."""
+    from zonal.operators.ranking import dense_rank_desc
+
+    m = cut_lineage(zone_base_medians(spark, folder, params).where(F.col("median_base").isNotNull()))
+    ranked = dense_rank_desc(m, ["year"], "median_base")
+    per_year = m.groupBy("year").agg(F.count(F.lit(1)).alias("zones"))
+    return ranked.join(per_year, "year").select("year", *ZONE, "median_base", "rank", "zones")
 
 
 def zone_rent_trend(spark: SparkSession, folder: str, params: RunParams = DEFAULT) -> DataFrame:
