@@ -78,3 +78,12 @@ def test_point_assignment_includes_boundary_excludes_holes(spark):
     )
     got = {r["GEOID"] for r in spatial.point_zone_matches(pts, zones).collect()}
     assert got == {"edge", "inside", "hole_edge"}
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_contains_mode_finds_every_within_pair(spark, request, which):
+    folder = request.getfixturevalue(which)
+    tracts, zones = read_tracts(spark, folder), read_zones(spark, folder)
+    fast = {tuple(r) for r in spatial.within_matches(tracts, zones).collect()}
+    full = spatial.containment_pairs(tracts, zones, mode="intersects").where("within")
+    assert fast == {tuple(r) for r in full.select("GEOID", "nta_code", "nta_name").collect()}

@@ -73,6 +73,9 @@ def candidate_pairs(units: DataFrame, zones: DataFrame, mode: str = "contains")
     levels = F.broadcast(zones.select(_level("z_").alias("_lvl")).distinct())  # at most ~1100 values
     ul = units.crossJoin(levels)
     if mode == "contains":
+        # a containing zone is at least as large as the unit, so its level is
+        # at least the unit's own level: lower levels cannot match
+        ul = ul.where(F.col("_lvl") >= _level("u_"))
         uc = ul.withColumn("_cx", _cell(F.col("u_xmin"), F.col("_lvl"))).withColumn(
             "_cy", _cell(F.col("u_ymin"), F.col("_lvl"))
         )
