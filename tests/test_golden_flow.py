@@ -113,3 +113,15 @@ def test_html_body_with_status_200_fails(spark, tmp_path):
     )
     with pytest.raises(Exception, match="malformed survey response body"):
         zone_price_map_run(spark, folder, PARAMS, output=str(tmp_path / "out"))
+
+
+def test_index_from_csv_binds_columns_by_name(spark, golden, tmp_path):
+    from zonal.sources.tables import read_price_index_csv
+
+    path = tmp_path / "cpi.csv"
+    # columns in the other order: binding by position would swap them
+    path.write_text("cpi,year\n" + "".join(f"{v},{y}\n" for y, v in CPI.items()))
+    index = read_price_index_csv(spark, str(path))
+    assert {r["year"]: r["cpi"] for r in index.collect()} == CPI
+    run = zone_price_map_run(spark, golden, PARAMS, output=str(tmp_path / "out"), index=index)
+    assert {r["nta_code"]: r["rent_2009"] for r in run.features.collect()}["Z1"] == 1564.0

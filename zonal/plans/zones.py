@@ -72,6 +72,7 @@ def zone_price_map_run(
     all_states: bool = False,
     output: str | None = None,
     zones: DataFrame | None = None,
+    index: DataFrame | None = None,
 ) -> MapRun:
     """Survey responses and boundaries to one map feature per zone.
 
@@ -79,6 +80,9 @@ def zone_price_map_run(
        any response is read);
     2. decode responses of the years (and state) into observations, written
        partitioned by year; failed responses go to a rejects table;
+       (``index`` replaces the folder's price_index table, e.g. a CSV read
+       with ``zonal.sources.tables.read_price_index_csv``; ``zones`` replaces
+       the zone layer, e.g. tracts as their own zones)
     3. units = tract boundaries of the target counties (all with
        ``all_states``); crosswalk = spatial join to the zones, written once;
     4. exact zone-year medians, restated in base-year prices, pivoted;
@@ -87,7 +91,7 @@ def zone_price_map_run(
     """
     ship_package(spark)
     out = output or run_dir(spark, "zone_price_map")
-    index = read_price_index(spark, folder)
+    index = index if index is not None else read_price_index(spark, folder)
     validate_price_index(index, params.base_year, params.year_list)
     factors = price_factors(index, params.base_year)
 
