@@ -1,6 +1,8 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return.
 
 Each ``<name>.sql`` file reads the landed tables as views named after them.
+The zone statements also read a ``crosswalk`` view (GEOID, nta_code,
+nta_name) of tract-zone containment pairs, which plain SQL cannot compute.
 The test suite runs these statements next to the Spark jobs and compares.
 """
 
