@@ -8,6 +8,7 @@ from conftest import duckdb_rows, spark_rows
 
 from zonal.plans import estimates, responses
 from zonal.plans.sql import reference_sql
+from zonal.streaming import jobs as streams
 
 JOBS = {
     "latest_estimates": estimates.estimates_latest,
@@ -42,6 +43,20 @@ def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     assert spark_rows(JOBS[name](spark, odd)) == duckdb_rows(reference_sql(name), odd)
 
 
+# streams whose final state the same SQL states
+STREAMS = {
+    "stream_estimates_upsert": (streams.stream_estimates_upsert, "latest_estimates"),
+    "stream_response_ingest": (streams.stream_response_ingest, "load_observations"),
+    "stream_daily_loads": (streams.stream_daily_loads, "daily_loads"),
+}
+
+
+@pytest.mark.parametrize("name", sorted(STREAMS))
+def test_stream_final_state_matches_reference_sql(spark, small, name):
+    job, sql = STREAMS[name]
+    assert spark_rows(job(spark, small)) == duckdb_rows(reference_sql(sql), small)
+
+
 @pytest.mark.parametrize("name", sorted(INDEXED))
 def test_indexed_jobs_match_reference_sql(spark, small, name):
     assert spark_rows(INDEXED[name](spark, small)) == duckdb_rows(reference_sql(name), small)
