@@ -53,19 +53,6 @@ def bbox(geom: Column | str) -> Column:
     )
 
 
-def bbox_columns(geom: Column | str, prefix: str = "") -> list[Column]:
-    """xmin, ymin, xmax, ymax over every vertex (holes included)."""
-    v = vertices(geom)
-    xs = F.transform(v, lambda p: p[0])
-    ys = F.transform(v, lambda p: p[1])
-    return [
-        F.array_min(xs).alias(f"{prefix}xmin"),
-        F.array_min(ys).alias(f"{prefix}ymin"),
-        F.array_max(xs).alias(f"{prefix}xmax"),
-        F.array_max(ys).alias(f"{prefix}ymax"),
-    ]
-
-
 def geojson_geometry(geom: Column | str) -> Column:
     """GeoJSON geometry text ``{"type": kind, "coordinates": coords}``; null
     for null geometry.  Coordinates are written as stored."""

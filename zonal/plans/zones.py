@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonal.functions.geometry import geojson_geometry, is_empty
-from zonal.functions.text import null_codes
 from zonal.operators import rollup, spatial
 from zonal.operators.estimates import current_estimates
 from zonal.operators.export import feature, write_lines

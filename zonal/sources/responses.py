@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonal.functions.text import parse_estimate
+from zonal.functions.text import null_codes, parse_estimate
 
 BODY_SCHEMA = "array<array<string>>"
 EXPECTED_HEADER = ["NAME", "B25064_001E", "state", "county", "tract"]
@@ -79,9 +79,7 @@ def observations(responses: DataFrame, counties: Sequence[str] | None = None, nu
     )
     if counties is not None:
         rows = rows.where(F.col("county").isin(*counties))
-    value = parse_estimate("B25064_001E")
-    if null_values:
-        value = F.when(value.isin(*[float(v) for v in null_values]), F.lit(None).cast("double")).otherwise(value)
+    value = null_codes(parse_estimate("B25064_001E"), null_values)
     state = F.coalesce(F.col("state"), F.col("_req_state"))
     return rows.select(
         F.concat(state, F.col("county"), F.col("tract")).alias("geoid"),
