@@ -159,9 +159,11 @@ def refine_partitions(df: DataFrame) -> int:
     """Partitions for the Python refinement step: enough to keep every core
     busy.  An explicit count, so adaptive execution does not coalesce this
     CPU-heavy (but byte-light) stage into a few tasks."""
+    from zonal.session import default_parallelism
+
     spark = df.sparkSession
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(2 * spark.sparkContext.defaultParallelism, shuffle)
+    return max(2 * default_parallelism(spark), shuffle)
 
 
 def relate_pairs(pairs: DataFrame, id_cols: Sequence[str]) -> DataFrame:

@@ -16,17 +16,33 @@ def work_dir(spark: SparkSession) -> str:
     Only when the session has none (a local test run) is a private temporary
     folder created and registered as the checkpoint folder.
     """
+    sc = _context(spark)
     current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
+    if not current and sc is not None:
+        current = sc.getCheckpointDir()
     if not current:
         current = tempfile.mkdtemp(prefix="zonal-")
         spark.conf.set("spark.checkpoint.dir", current)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(current)
+    if sc is not None and not sc.getCheckpointDir():
+        sc.setCheckpointDir(current)
     return current.rstrip("/")
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a remote (Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
+def default_parallelism(spark: SparkSession) -> int:
+    sc = _context(spark)
+    if sc is not None:
+        return sc.defaultParallelism
+    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the work folder for one run of one job."""
     base = work_dir(spark)
@@ -63,5 +79,9 @@ def ship_package(spark: SparkSession) -> None:
                 if f.endswith(".py") or f.endswith(".sql"):
                     full = os.path.join(root, f)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    spark.sparkContext.addPyFile(archive)
+    sc = _context(spark)
+    if sc is not None:
+        sc.addPyFile(archive)
+    else:
+        spark.addArtifacts(archive, pyfile=True)
     spark.conf.set(key, archive)
