@@ -22,8 +22,12 @@ JOBS = {
     "constant_prices": Z.constant_prices,
     "rollup_levels": Z.rollup_levels,
     "unmatched_observations": Z.unmatched_observations,
+    "estimates_zone_price_map": Z.estimates_zone_price_map,
+}
+NEEDS_INDEX = {
+    "zone_year_change", "zone_rent_trend", "top_zones_by_growth", "zone_rank_by_year", "constant_prices",
+    "estimates_zone_price_map",
 }
-NEEDS_INDEX = {"zone_year_change", "zone_rent_trend", "top_zones_by_growth", "zone_rank_by_year", "constant_prices"}
 
 
 @pytest.fixture(scope="module", params=["small", "odd"])
@@ -36,7 +40,7 @@ def setup(request, spark, tmp_path_factory):
 
 def _duck(sql: str, folder: str, crosswalk: str) -> list:
     con = duckdb.connect()
-    for t in ["survey_estimates", "survey_responses", "price_index", "tract_boundaries"]:
+    for t in ["survey_estimates", "survey_responses", "price_index", "tract_boundaries", "zone_boundaries"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     con.execute(f"CREATE VIEW crosswalk AS SELECT * FROM read_parquet('{crosswalk}')")
     rows = con.execute(sql).fetchall()
