@@ -23,6 +23,7 @@ JOBS = {
     "rollup_levels": Z.rollup_levels,
     "unmatched_observations": Z.unmatched_observations,
     "estimates_zone_price_map": Z.estimates_zone_price_map,
+    "zone_coverage": Z.zone_coverage,
 }
 NEEDS_INDEX = {
     "zone_year_change", "zone_rent_trend", "top_zones_by_growth", "zone_rank_by_year", "constant_prices",

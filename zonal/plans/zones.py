@@ -360,3 +360,22 @@ def unmatched_observations(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.when(no_z, 1)).alias("no_zone"),
         F.count(F.when(F.col("_z").isNotNull(), 1)).alias("mapped"),
     )
+
+
+def zone_coverage(spark: SparkSession, folder: str, params: RunParams = DEFAULT) -> DataFrame:
+    """How much data stands behind each zone-year median: tracts the zone
+    holds, tracts with a current row that year, and those whose current value
+    is usable (a number, not a no-estimate code); share = usable / held."""
+    from zonal.functions.text import is_no_estimate
+
+    crosswalk = estimate_crosswalk(spark, folder)
+    held = crosswalk.groupBy(*ZONE).agg(F.countDistinct("GEOID").alias("tracts"))
+    cur = current_estimates(read_estimates(spark, folder), params.years)
+    rows = rollup.attach_zones(cur, crosswalk)
+    usable = F.col("value").isNotNull() & ~is_no_estimate("value")
+    per_year = rows.groupBy(*ZONE, "year").agg(
+        F.count(F.lit(1)).alias("reported"), F.count(F.when(usable, 1)).alias("usable")
+    )
+    return per_year.join(held, ZONE).select(
+        *ZONE, "year", "tracts", "reported", "usable", (F.col("usable") / F.col("tracts")).alias("share")
+    )
