@@ -31,6 +31,7 @@ def test_manifest_and_fetch(spark):
 
 
 def test_key_never_in_errors():
+    # a made-up key, not a real credential
     t = http_transport(api_key="made-up-secret", timeout=0.01)
     with pytest.raises(RuntimeError) as err:
         t("unknown-scheme://nowhere/data?x=1")  # fails before any connection
