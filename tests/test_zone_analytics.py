@@ -57,3 +57,11 @@ def test_zone_job_matches_reference_sql(spark, setup, name):
             JOBS[name](spark, folder).collect()
         return
     assert spark_rows(JOBS[name](spark, folder)) == _duck(reference_sql(name), folder, crosswalk)
+
+
+def test_a_stored_crosswalk_gives_the_same_results(spark, small):
+    from zonal.operators import rollup
+
+    stored = rollup.zone_crosswalk(read_tracts(spark, small), read_zones(spark, small), named_only=False).cache()
+    for job in (Z.zone_median, Z.rollup_levels, Z.zone_coverage):
+        assert spark_rows(job(spark, small, crosswalk=stored)) == spark_rows(job(spark, small))

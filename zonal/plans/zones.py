@@ -227,46 +227,78 @@ def identity_zone_price_map(spark: SparkSession, folder: str, params: RunParams
 # ----------------------------------------------- analytics on current estimates
 
 
-def estimate_crosswalk(spark: SparkSession, folder: str, named_only: bool = True) -> DataFrame:
-    """Distinct (GEOID, zone) containment over all tracts and zones."""
-    ship_package(spark)
-    return rollup.zone_crosswalk(read_tracts(spark, folder), read_zones(spark, folder), named_only)
-
-
-def current_in_zones(spark: SparkSession, folder: str, years: tuple[int, int] | None, named_only: bool = True) -> DataFrame:
+def estimate_crosswalk(
+    spark: SparkSession, folder: str, named_only: bool = True, crosswalk: DataFrame | None = None
+) -> DataFrame:
+    """Distinct (GEOID, zone) containment over all tracts and zones.
+
+    ``crosswalk`` reuses a stored result of ``rollup.zone_crosswalk(tracts,
+    zones, named_only=False)`` (boundaries change rarely) instead of running
+    the spatial join again."""
+    if crosswalk is None:
+        ship_package(spark)
+        crosswalk = rollup.zone_crosswalk(read_tracts(spark, folder), read_zones(spark, folder), named_only=False)
+    if named_only:
+        crosswalk = crosswalk.where(F.col("nta_code").isNotNull() & F.col("nta_name").isNotNull())
+    return crosswalk
+
+
+def current_in_zones(
+    spark: SparkSession,
+    folder: str,
+    years: tuple[int, int] | None,
+    named_only: bool = True,
+    crosswalk: DataFrame | None = None,
+) -> DataFrame:
     """Current tract rows, once per distinct zone holding the tract."""
     cur = current_estimates(read_estimates(spark, folder), years)
-    return rollup.attach_zones(cur, estimate_crosswalk(spark, folder, named_only))
+    return rollup.attach_zones(cur, estimate_crosswalk(spark, folder, named_only, crosswalk))
 
 
-def zone_median(spark: SparkSession, folder: str) -> DataFrame:
+def zone_median(spark: SparkSession, folder: str, crosswalk: DataFrame | None = None) -> DataFrame:
     """Exact median current value per zone and year, all landed years."""
-    rows = current_in_zones(spark, folder, None)
+    rows = current_in_zones(spark, folder, None, crosswalk=crosswalk)
     return rollup.zone_year_medians(rows, "value", count_col="n", values_col="n_values").select(
         *ZONE, "year", "median", F.col("n").cast("long").alias("n"), "n_values"
     )
 
 
-def zone_base_medians(spark: SparkSession, folder: str, params: RunParams = DEFAULT) -> DataFrame:
+def zone_base_medians(
+    spark: SparkSession,
+    folder: str,
+    params: RunParams = DEFAULT,
+    crosswalk: DataFrame | None = None,
+) -> DataFrame:
     """m(zone, year): exact zone median of current values in base-year prices, unrounded."""
     index = read_price_index(spark, folder)
     validate_price_index(index, params.base_year, params.year_list)
-    rows = current_in_zones(spark, folder, params.years)
+    rows = current_in_zones(spark, folder, params.years, crosswalk=crosswalk)
     med = rollup.zone_year_medians(rows, "value", out="_median")
     return rollup.restate(med, price_factors(index, params.base_year), "_median", "median_base").drop("_median")
 
 
-def estimates_zone_price_map(spark: SparkSession, folder: str, params: RunParams = DEFAULT) -> DataFrame:
+def estimates_zone_price_map(
+    spark: SparkSession,
+    folder: str,
+    params: RunParams = DEFAULT,
+    crosswalk: DataFrame | None = None,
+) -> DataFrame:
     """Constant-price zone map from the landed flat rows, one row per distinct zone."""
-    m = zone_base_medians(spark, folder, params)
+    m = zone_base_medians(spark, folder, params, crosswalk=crosswalk)
     wide = rollup.zone_wide(m, "median_base", rounded=True)
     zones = read_zones(spark, folder).select(*ZONE)
     return rollup.attach_to_zones(zones, wide)
 
 
-def zone_year_change(spark: SparkSession, folder: str, params: RunParams = DEFAULT) -> DataFrame:
+def zone_year_change(
+    spark: SparkSession,
+    folder: str,
+    params: RunParams = DEFAULT,
+    crosswalk: DataFrame | None = None,
+) -> DataFrame:
     """Year-over-year change of each zone's constant-price median."""
-    m = cut_lineage(zone_base_medians(spark, folder, params).where(F.col("median_base").isNotNull()))
+    m = zone_base_medians(spark, folder, params, crosswalk=crosswalk)
+    m = cut_lineage(m.where(F.col("median_base").isNotNull()))
     prev = m.select(*ZONE, (F.col("year") + 1).alias("year"), F.col("median_base").alias("prev"))
     cur = m.where(F.col("year").between(params.first_year + 1, params.last_year))
     out = cur.join(prev, ZONE + ["year"], "left")
@@ -274,9 +306,15 @@ def zone_year_change(spark: SparkSession, folder: str, params: RunParams = DEFAU
     return out.select(*ZONE, "year", "median_base", "prev", change.alias("change"))
 
 
-def top_zones_by_growth(spark: SparkSession, folder: str, params: RunParams = DEFAULT, top: int = 10) -> DataFrame:
+def top_zones_by_growth(
+    spark: SparkSession,
+    folder: str,
+    params: RunParams = DEFAULT,
+    top: int = 10,
+    crosswalk: DataFrame | None = None,
+) -> DataFrame:
     """The zones whose constant-price median grew most between the first and last year."""
-    m = zone_base_medians(spark, folder, params)
+    m = zone_base_medians(spark, folder, params, crosswalk=crosswalk)
     first = m.where(F.col("year") == params.first_year).select(*ZONE, F.col("median_base").alias("_a"))
     last = m.where(F.col("year") == params.last_year).select(*ZONE, F.col("median_base").alias("_b"))
     cand = first.join(last, ZONE).where((F.col("_a") > 0) & (F.col("_b") > 0))
@@ -287,22 +325,33 @@ def top_zones_by_growth(spark: SparkSession, folder: str, params: RunParams = DE
     return best.select(F.row_number().over(w).cast("int").alias("rank"), *ZONE, "growth")
 
 
-def zone_rank_by_year(spark: SparkSession, folder: str, params: RunParams = DEFAULT) -> DataFrame:
+def zone_rank_by_year(
+    spark: SparkSession,
+    folder: str,
+    params: RunParams = DEFAULT,
+    crosswalk: DataFrame | None = None,
+) -> DataFrame:
     """Dense rank of zones within each year by constant-price median, highest first.
 
     The rank is computed in value buckets per year (see
     ``zonal.operators.ranking``), so a year's zones do not meet in one task."""
     from zonal.operators.ranking import dense_rank_desc
 
-    m = cut_lineage(zone_base_medians(spark, folder, params).where(F.col("median_base").isNotNull()))
+    m = zone_base_medians(spark, folder, params, crosswalk=crosswalk)
+    m = cut_lineage(m.where(F.col("median_base").isNotNull()))
     ranked = dense_rank_desc(m, ["year"], "median_base")
     per_year = m.groupBy("year").agg(F.count(F.lit(1)).alias("zones"))
     return ranked.join(per_year, "year").select("year", *ZONE, "median_base", "rank", "zones")
 
 
-def zone_rent_trend(spark: SparkSession, folder: str, params: RunParams = DEFAULT) -> DataFrame:
+def zone_rent_trend(
+    spark: SparkSession,
+    folder: str,
+    params: RunParams = DEFAULT,
+    crosswalk: DataFrame | None = None,
+) -> DataFrame:
     """Least-squares line of each zone's constant-price median over the years."""
-    m = zone_base_medians(spark, folder, params).where(F.col("median_base").isNotNull())
+    m = zone_base_medians(spark, folder, params, crosswalk=crosswalk).where(F.col("median_base").isNotNull())
     x = (F.col("year") - F.lit(params.first_year)).cast("double")
     agg = m.groupBy(*ZONE).agg(
         F.count(F.lit(1)).alias("years"),
@@ -312,28 +361,44 @@ def zone_rent_trend(spark: SparkSession, folder: str, params: RunParams = DEFAUL
     return agg.where(F.col("years") >= 2).select(*ZONE, F.col("years").cast("int").alias("years"), "slope", "intercept")
 
 
-def zone_quartiles(spark: SparkSession, folder: str, params: RunParams = DEFAULT) -> DataFrame:
+def zone_quartiles(
+    spark: SparkSession,
+    folder: str,
+    params: RunParams = DEFAULT,
+    crosswalk: DataFrame | None = None,
+) -> DataFrame:
     """Exact quartiles of current tract values per zone and year."""
-    rows = current_in_zones(spark, folder, params.years).where(F.col("value").isNotNull())
+    rows = current_in_zones(spark, folder, params.years, crosswalk=crosswalk).where(F.col("value").isNotNull())
     from zonal.functions.stats import exact_quantiles
 
     return exact_quantiles(rows, ZONE + ["year"], "value", {"q1": 0.25, "q2": 0.5, "q3": 0.75})
 
 
-def approx_zone_median(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
+def approx_zone_median(
+    spark: SparkSession,
+    folder: str,
+    accuracy: int = 10_000,
+    crosswalk: DataFrame | None = None,
+) -> DataFrame:
     """Approximate zone-year median with a bounded sketch per group; exact n."""
-    rows = current_in_zones(spark, folder, None).where(F.col("value").isNotNull())
+    rows = current_in_zones(spark, folder, None, crosswalk=crosswalk).where(F.col("value").isNotNull())
     return rows.groupBy(*ZONE, "year").agg(
         F.percentile_approx("value", 0.5, accuracy).alias("median"), F.count(F.lit(1)).alias("n")
     )
 
 
-def rollup_levels(spark: SparkSession, folder: str, params: RunParams = DEFAULT) -> DataFrame:
+def rollup_levels(
+    spark: SparkSession,
+    folder: str,
+    params: RunParams = DEFAULT,
+    crosswalk: DataFrame | None = None,
+) -> DataFrame:
     """Exact medians at state, county and zone level in one aggregate."""
     from zonal.functions.stats import exact_quantiles
 
     cur = current_estimates(read_estimates(spark, folder), params.years)
-    cw = estimate_crosswalk(spark, folder, named_only=False).select(F.col("GEOID").alias("_gid"), "nta_code").distinct()
+    cw = estimate_crosswalk(spark, folder, named_only=False, crosswalk=crosswalk)
+    cw = cw.select(F.col("GEOID").alias("_gid"), "nta_code").distinct()
     by_state = cur.select(F.lit("state").alias("level"), F.col("state").alias("id"), "year", "value")
     by_county = cur.select(F.lit("county").alias("level"), F.concat("state", "county").alias("id"), "year", "value")
     by_zone = cur.join(cw, F.col("geoid") == F.col("_gid")).select(
@@ -343,12 +408,13 @@ def rollup_levels(spark: SparkSession, folder: str, params: RunParams = DEFAULT)
     return exact_quantiles(long, ["level", "id", "year"], "value", {"median": 0.5}, values_col="n_values")
 
 
-def unmatched_observations(spark: SparkSession, folder: str) -> DataFrame:
+def unmatched_observations(spark: SparkSession, folder: str, crosswalk: DataFrame | None = None) -> DataFrame:
     """Per year: current rows lost to a missing boundary or to no containing zone."""
     cur = current_estimates(read_estimates(spark, folder))
     tracts = read_tracts(spark, folder)
     has_boundary = tracts.select(F.col("GEOID").alias("_b")).distinct()
-    in_zone = estimate_crosswalk(spark, folder, named_only=False).select(F.col("GEOID").alias("_z")).distinct()
+    in_zone = estimate_crosswalk(spark, folder, named_only=False, crosswalk=crosswalk)
+    in_zone = in_zone.select(F.col("GEOID").alias("_z")).distinct()
     flagged = cur.join(has_boundary, F.col("geoid") == F.col("_b"), "left").join(
         in_zone, F.col("geoid") == F.col("_z"), "left"
     )
@@ -362,13 +428,18 @@ def unmatched_observations(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def zone_coverage(spark: SparkSession, folder: str, params: RunParams = DEFAULT) -> DataFrame:
+def zone_coverage(
+    spark: SparkSession,
+    folder: str,
+    params: RunParams = DEFAULT,
+    crosswalk: DataFrame | None = None,
+) -> DataFrame:
     """How much data stands behind each zone-year median: tracts the zone
     holds, tracts with a current row that year, and those whose current value
     is usable (a number, not a no-estimate code); share = usable / held."""
     from zonal.functions.text import is_no_estimate
 
-    crosswalk = estimate_crosswalk(spark, folder)
+    crosswalk = estimate_crosswalk(spark, folder, crosswalk=crosswalk)
     held = crosswalk.groupBy(*ZONE).agg(F.countDistinct("GEOID").alias("tracts"))
     cur = current_estimates(read_estimates(spark, folder), params.years)
     rows = rollup.attach_zones(cur, crosswalk)
