@@ -246,7 +246,9 @@ def county_feature_collections(spark: SparkSession, folder: str, output: str | N
     target = output or run_dir(spark, "county_collections")
     # the table keeps codes as text columns; only the files are laid out per county
     coll.write.mode("overwrite").parquet(f"{target}/table")
-    written = spark.read.parquet(f"{target}/table")
+    written = spark.read.schema("STATEFP string, COUNTYFP string, features bigint, collection string").parquet(
+        f"{target}/table"
+    )
     written.select("STATEFP", "COUNTYFP", "collection").repartition("STATEFP", "COUNTYFP").write.mode(
         "overwrite"
     ).partitionBy("STATEFP", "COUNTYFP").text(f"{target}/geojson")

@@ -9,7 +9,7 @@ from zonal.operators.estimates import current_estimates
 from zonal.plans.params import DEFAULT, RunParams
 from zonal.session import run_dir
 from zonal.sources import responses as R
-from zonal.sources.tables import read_estimates, read_responses
+from zonal.sources.tables import OBSERVATIONS, read_estimates, read_responses
 
 
 def header_json_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,8 +86,8 @@ def load_observations(
     target = output or run_dir(spark, "observations")
     obs.write.mode("overwrite").partitionBy("year").parquet(f"{target}/observations")
     R.rejects(resp).write.mode("overwrite").parquet(f"{target}/rejects")
-    written = spark.read.parquet(f"{target}/observations")
-    return written.select("geoid", F.col("year").cast("int").alias("year"), "B25064_001E")
+    written = spark.read.schema(OBSERVATIONS).parquet(f"{target}/observations")
+    return written.select("geoid", "year", "B25064_001E")
 
 
 def source_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

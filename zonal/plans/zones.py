@@ -17,7 +17,16 @@ from zonal.plans.boundaries import load_units
 from zonal.plans.params import DEFAULT, RunParams
 from zonal.session import cut_lineage, run_dir, ship_package
 from zonal.sources import responses as R
-from zonal.sources.tables import read_estimates, read_price_index, read_responses, read_tracts, read_zones
+from zonal.sources.tables import (
+    CROSSWALK,
+    OBSERVATIONS,
+    REJECTS,
+    read_estimates,
+    read_price_index,
+    read_responses,
+    read_tracts,
+    read_zones,
+)
 
 ZONE = rollup.ZONE
 
@@ -99,15 +108,13 @@ def zone_price_map_run(
     obs.write.mode("overwrite").partitionBy("year").parquet(f"{out}/observations")
     rej = R.rejects(resp)
     rej.write.mode("overwrite").parquet(f"{out}/rejects")
-    observations = spark.read.parquet(f"{out}/observations").select(
-        "geoid", F.col("year").cast("int").alias("year"), "B25064_001E"
-    )
-    rejects = spark.read.parquet(f"{out}/rejects")
+    observations = spark.read.schema(OBSERVATIONS).parquet(f"{out}/observations").select("geoid", "year", "B25064_001E")
+    rejects = spark.read.schema(REJECTS).parquet(f"{out}/rejects")
 
     units = read_tracts(spark, folder).select("GEOID", "geometry") if all_states else load_units(spark, folder, params)
     zone_table = zones if zones is not None else read_zones(spark, folder)
     spatial.spatial_join_within(units, zone_table).write.mode("overwrite").parquet(f"{out}/crosswalk")
-    crosswalk = spark.read.parquet(f"{out}/crosswalk")
+    crosswalk = spark.read.schema(CROSSWALK).parquet(f"{out}/crosswalk")
 
     named = crosswalk.where(F.col("nta_code").isNotNull() & F.col("nta_name").isNotNull())
     zone_years = rollup.zone_year_medians(
@@ -145,7 +152,7 @@ def all_states_zone_price_map(spark: SparkSession, folder: str, params: RunParam
 def stage_counts(spark: SparkSession, folder: str, params: RunParams = DEFAULT) -> DataFrame:
     """Row counts at each stage of the map flow."""
     run = zone_price_map_run(spark, folder, params)
-    return spark.read.parquet(f"{run.output}/stage_counts")
+    return spark.read.schema("stage string, rows bigint").parquet(f"{run.output}/stage_counts")
 
 
 def load_flow_observations(spark: SparkSession, folder: str, params: RunParams) -> DataFrame:

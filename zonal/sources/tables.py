@@ -79,6 +79,31 @@ PRICE_INDEX = T.StructType(
     ]
 )
 
+# Tables the jobs write and read back.
+OBSERVATIONS = T.StructType(
+    [
+        T.StructField("geoid", T.StringType()),
+        T.StructField("B25064_001E", T.DoubleType()),
+        T.StructField("year", T.IntegerType()),
+    ]
+)
+REJECTS = T.StructType(
+    [
+        T.StructField("response_id", T.LongType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("state", T.StringType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("body_head", T.StringType()),
+    ]
+)
+CROSSWALK = T.StructType(
+    [
+        T.StructField("GEOID", T.StringType()),
+        T.StructField("nta_code", T.StringType()),
+        T.StructField("nta_name", T.StringType()),
+    ]
+)
+
 SCHEMAS = {
     "survey_responses": SURVEY_RESPONSES,
     "survey_estimates": SURVEY_ESTIMATES,
