@@ -121,8 +121,7 @@ def zone_price_map_run(
         rollup.attach_zones(observations, named), "B25064_001E", out="B25064_001E"
     )
     adjusted = rollup.restate(zone_years, factors, "B25064_001E", "rent_adj")
-    adjusted = cut_lineage(adjusted)
-    wide = rollup.zone_wide(adjusted, "rent_adj")
+    wide = rollup.zone_wide(adjusted, "rent_adj")  # materialises its input once
     rent_cols = [c for c in wide.columns if c.startswith("rent_")]
     joined = rollup.attach_to_zones(zone_table, wide)
     features = cut_lineage(
@@ -211,7 +210,7 @@ def identity_zone_price_map(spark: SparkSession, folder: str, params: RunParams
     crosswalk = zones.select("GEOID", *ZONE)
     obs = load_flow_observations(spark, folder, params)
     med = rollup.zone_year_medians(rollup.attach_zones(obs, crosswalk), "B25064_001E", out="B25064_001E")
-    adjusted = cut_lineage(rollup.restate(med, factors, "B25064_001E", "rent_adj"))
+    adjusted = rollup.restate(med, factors, "B25064_001E", "rent_adj")
     wide = rollup.zone_wide(adjusted, "rent_adj", rounded=True)
     rent_cols = [c for c in wide.columns if c.startswith("rent_")]
     features = cut_lineage(rollup.attach_to_zones(zones.drop("GEOID"), wide))
