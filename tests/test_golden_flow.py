@@ -125,3 +125,17 @@ def test_index_from_csv_binds_columns_by_name(spark, golden, tmp_path):
     assert {r["year"]: r["cpi"] for r in index.collect()} == CPI
     run = zone_price_map_run(spark, golden, PARAMS, output=str(tmp_path / "out"), index=index)
     assert {r["nta_code"]: r["rent_2009"] for r in run.features.collect()}["Z1"] == 1564.0
+
+
+def test_identity_zones(spark, golden):
+    from zonal.plans.zones import identity_zone_price_map
+
+    rows = {r["nta_code"]: r.asDict() for r in identity_zone_price_map(spark, golden, PARAMS).collect()}
+    # target-county tracts with a boundary, each its own zone
+    assert set(rows) == {"36005000100", "36005000200", "36005000300", "36047000100", "36047000200"}
+    assert rows["36005000100"]["nta_name"] == "Tract 36005000100"
+    factor = CPI[2025] / CPI[2009]
+    assert rows["36005000100"]["rent_2009"] == round(1000 * factor)  # Python rounds half to even too
+    assert rows["36005000200"]["rent_2023"] == 1501.0
+    assert rows["36005000300"]["rent_2009"] is None and rows["36005000300"]["rent_2023"] is None
+    assert rows["36047000200"]["rent_2009"] == round(9000 * factor)  # straddling tracts are their own zone here
