@@ -24,10 +24,11 @@ JOBS = {
     "unmatched_observations": Z.unmatched_observations,
     "estimates_zone_price_map": Z.estimates_zone_price_map,
     "zone_coverage": Z.zone_coverage,
+    "wide_panel": Z.wide_panel,
 }
 NEEDS_INDEX = {
     "zone_year_change", "zone_rent_trend", "top_zones_by_growth", "zone_rank_by_year", "constant_prices",
-    "estimates_zone_price_map",
+    "estimates_zone_price_map", "wide_panel",
 }
 
 
