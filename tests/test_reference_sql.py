@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from conftest import duckdb_rows, spark_rows
 
-from zonal.plans import estimates, responses
+from zonal.plans import boundaries, estimates, responses
 from zonal.plans.sql import reference_sql
 from zonal.streaming import jobs as streams
 
@@ -27,10 +27,12 @@ JOBS = {
     "response_schema_drift": responses.response_schema_drift,
     "source_reconciliation": responses.source_reconciliation,
     "tract_wide_panel": estimates.tract_wide_panel,
+    "tract_extents": boundaries.tract_extents,
 }
 
 # these restate values through the price index, which must be valid
 INDEXED = {
+    "index_lookup": estimates.index_lookup,
     "tract_constant_prices": estimates.tract_constant_prices,
     "rent_distribution": estimates.rent_distribution,
 }
