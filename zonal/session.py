@@ -12,17 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 def work_dir(spark: SparkSession) -> str:
     """Folder for tables, checkpoints and exports written by jobs.
 
-    On a cluster this is the shared folder named by ``spark.checkpoint.dir``.
-    Only when the session has none (a local test run) is a private temporary
-    folder created and registered as the checkpoint folder.
+    On a cluster this is the shared folder named by ``spark.checkpoint.dir``;
+    without it the job stops, as executors could not read each other's files.
+    A local session without that setting gets a private temporary folder.
     """
     sc = _context(spark)
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current and sc is not None:
         current = sc.getCheckpointDir()
     if not current:
+        if sc is None or not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="zonal-")
-        spark.conf.set("spark.checkpoint.dir", current)
     if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(current)
     return current.rstrip("/")
