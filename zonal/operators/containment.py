@@ -15,9 +15,10 @@ Predicates follow the closed-set semantics used by the rollup:
 
 Method: for valid polygons, ``a`` lies within ``b`` exactly when the boundary
 of ``b`` never enters the interior of ``a`` and one interior point of each part
-of ``a`` lies in ``b``.  The boundary test splits every edge of ``b`` near
-``a`` at each point where it meets the boundary of ``a`` and checks the
-midpoints of the pieces.  Orientation signs are computed in floating point
+of ``a`` lies in ``b``.  The boundary of ``b`` enters where one of its edges
+crosses an edge of ``a``; without crossings, its edges are cut only at vertices
+of ``a`` exactly on them, pieces along edges of ``a`` are shared border, and the
+midpoints of the others decide.  Orientation signs are computed in floating point
 with a forward error bound; only signs the bound cannot certify are
 recomputed exactly with rationals, so coordinates are compared exactly as
 stored.
@@ -154,43 +155,94 @@ def interior_point(part):
     return ((starts[j] + ends[j]) / 2.0, y)
 
 
-def _piece_midpoints(b_edges: np.ndarray, a_edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Split each edge of b wherever it meets an edge of a (crossings,
-    touches and shared collinear stretches) and return the midpoints of all
-    pieces, for every edge at once."""
-    px, py, qx, qy = (b_edges[:, i][:, None] for i in range(4))
-    rx, ry, sx, sy = (a_edges[:, i][None, :] for i in range(4))
-    dx, dy = qx - px, qy - py
-    ex, ey = sx - rx, sy - ry
-    den = dx * ey - dy * ex
-    wx, wy = rx - px, ry - py
-    with np.errstate(divide="ignore", invalid="ignore"):
-        t = (wx * ey - wy * ex) / den
-        u = (wx * dy - wy * dx) / den
-        ll = dx * dx + dy * dy
-        tr = (wx * dx + wy * dy) / ll
-        ts = ((sx - px) * dx + (sy - py) * dy) / ll
-    cross_hit = (den != 0) & (t >= 0) & (t <= 1) & (u >= 0) & (u <= 1)
-    par = den == 0
-    # parallel edges: endpoints of a's edge lying on b's edge
-    r_hit = par & (tr >= 0) & (tr <= 1)
-    s_hit = par & (ts >= 0) & (ts <= 1)
-    if r_hit.any():
-        r_hit &= orient(px, py, qx, qy, rx, ry) == 0
-    if s_hit.any():
-        s_hit &= orient(px, py, qx, qy, sx, sy) == 0
-    m = b_edges.shape[0]
-    rows = np.broadcast_to(np.arange(m)[:, None], t.shape)
-    edge_ids = np.concatenate([np.arange(m), np.arange(m), rows[cross_hit], rows[r_hit], rows[s_hit]])
-    params = np.concatenate([np.zeros(m), np.ones(m), t[cross_hit], tr[r_hit], ts[s_hit]])
-    params = np.clip(params, 0.0, 1.0)
-    order = np.lexsort((params, edge_ids))
-    edge_ids, params = edge_ids[order], params[order]
-    same = (edge_ids[1:] == edge_ids[:-1]) & (params[1:] > params[:-1])
-    e = edge_ids[:-1][same]
-    mid = (params[:-1][same] + params[1:][same]) / 2.0
-    x1, y1, x2, y2 = (b_edges[e, i] for i in range(4))
-    return x1 + mid * (x2 - x1), y1 + mid * (y2 - y1)
+def _crosses(p, q, r, s, o_r, o_s) -> bool:
+    """True when some edge p-q and some edge r-s cross at a point inside both."""
+    i, j = np.nonzero(o_r * o_s < 0)
+    if len(i) == 0:
+        return False
+    rs = r[0][0, j], r[1][0, j], s[0][0, j], s[1][0, j]
+    return bool((orient(*rs, p[0][i, 0], p[1][i, 0]) * orient(*rs, q[0][i, 0], q[1][i, 0]) < 0).any())
+
+
+def _free_pieces(b_edges: np.ndarray, a_edges: np.ndarray) -> np.ndarray | None:
+    """Cut the edges of b at the vertices of a that lie exactly on them and
+    return, as (x1, y1, x2, y2), the pieces that do not run along an edge of a.
+    None when an edge of b crosses an edge of a."""
+    p, q = (b_edges[:, 0:1], b_edges[:, 1:2]), (b_edges[:, 2:3], b_edges[:, 3:4])
+    r, s = (a_edges[None, :, 0], a_edges[None, :, 1]), (a_edges[None, :, 2], a_edges[None, :, 3])
+    o_r, o_s = orient(*p, *q, *r), orient(*p, *q, *s)
+    if _crosses(p, q, r, s, o_r, o_s):
+        return None
+    # position along an edge of b: its longer axis, turned to grow from start to end
+    flat = np.abs(q[0] - p[0]) >= np.abs(q[1] - p[1])
+    turn = np.where(np.where(flat, q[0] - p[0], q[1] - p[1]) < 0, -1.0, 1.0)
+
+    def along(point):
+        return np.where(flat, point[0], point[1]) * turn
+
+    start, end, at_r, at_s = along(p), along(q), along(r), along(s)
+    edge, vertex = np.nonzero((o_r == 0) & (at_r > start) & (at_r < end))
+    n = np.arange(len(b_edges))
+    edges = np.concatenate([n, n, edge])
+    places = np.concatenate([start[:, 0], end[:, 0], at_r[edge, vertex]])
+    x = np.concatenate([b_edges[:, 0], b_edges[:, 2], a_edges[vertex, 0]])
+    y = np.concatenate([b_edges[:, 1], b_edges[:, 3], a_edges[vertex, 1]])
+    steps, rank = np.unique(places, return_inverse=True)
+    keys, first = np.unique(edges * (len(steps) + 1) + rank, return_index=True)
+    piece = np.flatnonzero(edges[first][1:] == edges[first][:-1])
+    # edges of a on the line of an edge of b cover the pieces between their ends
+    line, other = np.nonzero((o_r == 0) & (o_s == 0))
+    low = np.maximum(np.minimum(at_r[line, other], at_s[line, other]), start[line, 0])
+    high = np.minimum(np.maximum(at_r[line, other], at_s[line, other]), end[line, 0])
+    real = low < high
+    line, low, high = line[real] * (len(steps) + 1), low[real], high[real]
+    covered = np.zeros(len(piece) + 1, dtype=np.int64)
+    np.add.at(covered, np.searchsorted(keys[piece], line + np.searchsorted(steps, low)), 1)
+    np.add.at(covered, np.searchsorted(keys[piece + 1], line + np.searchsorted(steps, high), "right"), -1)
+    piece = piece[np.cumsum(covered)[:-1] == 0]
+    a, b = first[piece], first[piece + 1]
+    return np.column_stack([x[a], y[a], x[b], y[b]])
+
+
+def _midpoint_inside(piece: np.ndarray, edges: np.ndarray) -> bool:
+    """Exact even-odd test of a piece's midpoint, which must not lie on ``edges``."""
+    x1, y1, x2, y2 = (Fraction(float(v)) for v in piece)
+    px, py = (x1 + x2) / 2, (y1 + y2) / 2
+    inside = False
+    for edge in edges:
+        ax, ay, bx, by = (Fraction(float(v)) for v in edge)
+        if (ay <= py) != (by <= py):
+            left = (bx - ax) * (py - ay) - (by - ay) * (px - ax)
+            inside ^= (left > 0) == (by > ay)
+    return inside
+
+
+def _any_midpoint_inside(pieces: np.ndarray, edges: np.ndarray) -> bool:
+    """True when the midpoint of some piece lies inside the region of ``edges``.
+
+    Midpoints are rounded; wherever that could change the answer, the test is
+    repeated in rationals."""
+    step = max(1, _CHUNK // max(1, len(edges)))
+    ax, ay, bx, by = (edges[:, i][None, :] for i in range(4))
+    for k in range(0, len(pieces), step):
+        part = pieces[k : k + step]
+        px, py = (part[:, 0:1] + part[:, 2:3]) / 2, (part[:, 1:2] + part[:, 3:4]) / 2
+        off_x = np.where(part[:, 0:1] == part[:, 2:3], 0.0, 8 * _EPS * np.abs(px))
+        off_y = np.where(part[:, 1:2] == part[:, 3:4], 0.0, 8 * _EPS * np.abs(py))
+        left, right = (bx - ax) * (py - ay), (by - ay) * (px - ax)
+        det = left - right
+        spans = (ay <= py) != (by <= py)
+        reach = (np.minimum(ay, by) <= py + off_y) & (np.maximum(ay, by) >= py - off_y)
+        slack = 2 * _ORIENT_BOUND * (np.abs(left) + np.abs(right)) + 2 * (off_x * np.abs(by - ay) + off_y * np.abs(bx - ax))
+        level = (off_y > 0) & ((np.abs(py - ay) <= off_y) | (np.abs(py - by) <= off_y))
+        unsure = (reach & (level | (spans & (np.abs(det) <= slack)))).any(axis=1)
+        inside = np.count_nonzero(spans & ((det > 0) == (by > ay)), axis=1) % 2 == 1
+        if inside[~unsure].any():
+            return True
+        for i in np.flatnonzero(unsure):
+            if _midpoint_inside(part[i], edges[reach[i]]):
+                return True
+    return False
 
 
 def boundary_enters(b_edges: np.ndarray, a_edges: np.ndarray, a_box) -> bool:
@@ -216,18 +268,14 @@ def boundary_enters(b_edges: np.ndarray, a_edges: np.ndarray, a_box) -> bool:
         & (np.maximum(a_edges[:, 1], a_edges[:, 3]) >= cy0)
         & (np.minimum(a_edges[:, 1], a_edges[:, 3]) <= cy1)
     ]
-    mx, my = [], []
+    free = []
     step = max(1, _CHUNK // max(1, a_near.shape[0]))
     for s in range(0, cand.shape[0], step):
-        chunk = cand[s : s + step]
-        if a_near.shape[0]:
-            x, y = _piece_midpoints(chunk, a_near)
-        else:
-            x, y = (chunk[:, 0] + chunk[:, 2]) / 2.0, (chunk[:, 1] + chunk[:, 3]) / 2.0
-        mx.append(x)
-        my.append(y)
-    loc = locate(np.concatenate(mx), np.concatenate(my), a_edges)
-    return bool((loc == 1).any())
+        pieces = _free_pieces(cand[s : s + step], a_near) if len(a_near) else cand[s : s + step]
+        if pieces is None:
+            return True
+        free.append(pieces)
+    return _any_midpoint_inside(np.concatenate(free), a_edges)
 
 
 def relate(a, b) -> tuple[bool, bool]:
