@@ -1,4 +1,4 @@
-"""Small hand-made tables for tests (all values are made up for the tests)."""
+"""Small hand-made tables for tests; rows are made up, the price index is the published one."""
 
 from __future__ import annotations
 

@@ -27,7 +27,7 @@ def test_rollup_and_restatement_have_no_python(spark, small):
     cur = current_estimates(read_estimates(spark, small), (2009, 2023))
     crosswalk = spark.createDataFrame([("17031000001", "Z", "Zone")], "GEOID string, nta_code string, nta_name string")
     med = rollup.zone_year_medians(rollup.attach_zones(cur, crosswalk), "value", out="m")
-    restated = rollup.restate(med, price_factors(read_price_index(spark, small), 2025), "m", "m_base")
+    restated = rollup.restate(med, price_factors(read_price_index(spark, small), 2025, range(2009, 2024)), "m", "m_base")
     wide = restated.groupBy("nta_code", "nta_name").pivot("year", [2009, 2010]).agg(F.avg("m_base"))
     plan = _plan(wide)
     assert not any(node in plan for node in PYTHON_NODES)

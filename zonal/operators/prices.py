@@ -1,7 +1,7 @@
 """Price index validation, lookup and restatement in base-year prices.
 
-The index has one row per calendar year, so it is tiny; validation proves
-that (unique years, bounded row count) before it is broadcast to the joins.
+Only the base year and the years in the data are looked at and broadcast; once
+validation has shown that none of them is repeated, that is one row per year.
 """
 
 from __future__ import annotations
@@ -11,13 +11,18 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# An index has one row per year; anything larger is not a price index and is
-# refused rather than broadcast.
-MAX_INDEX_ROWS = 10_000
-
 CHECKS = ("duplicate_year", "bad_value", "missing_base", "missing_year")
 
 
+def needed_rows(index: DataFrame, base_year: int, data_years: Iterable[int] | DataFrame) -> DataFrame:
+    """The index rows of the base year and of ``data_years``."""
+    if isinstance(data_years, DataFrame):
+        wanted = data_years.select(F.col("year").cast("int").alias("year")).distinct()
+        return index.join(wanted, "year", "left_semi").union(
+            index.where(F.col("year") == base_year).join(wanted, "year", "left_anti"))
+    return index.where(F.col("year").isin([int(base_year), *map(int, data_years)]))
+
+
 def _years_array(df: DataFrame, check: str) -> DataFrame:
     """One row (check, passed, years): offending years ascending, null last."""
     agg = df.agg(
@@ -69,25 +74,24 @@ def validate_price_index(
 ) -> None:
     """Raise ValueError when the index cannot restate the given years.
 
-    This is an eager action over the (small) index, meant to run before any
-    survey data is read, so a bad index fails the job up front.
+    Rows of other years are not looked at.  This is an eager action over the
+    index, meant to run before any survey data is read, so a bad index fails
+    the job up front.
     """
-    n = index.count()
-    if n > MAX_INDEX_ROWS:
-        raise ValueError(f"price index has {n} rows; more than {MAX_INDEX_ROWS} is not a yearly index")
     wanted = set(checks)
-    report = price_index_checks(index, base_year, data_years).collect()
+    report = price_index_checks(needed_rows(index, base_year, data_years), base_year, data_years).collect()
     failures = [f"{r['check']}: {r['years']}" for r in report if r["check"] in wanted and not r["passed"]]
     if failures:
         raise ValueError("price index rejected (base year %d): %s" % (base_year, "; ".join(failures)))
 
 
-def price_factors(index: DataFrame, base_year: int) -> DataFrame:
-    """(year, cpi, factor) with factor = cpi(base_year) / cpi(year).
+def price_factors(index: DataFrame, base_year: int, data_years: Iterable[int] | DataFrame) -> DataFrame:
+    """(year, cpi, factor) with factor = cpi(base_year) / cpi(year), for the years needed.
 
     Assumes a validated index: the base row is unique, so the cross join
     with it yields one row per index year.
     """
+    index = needed_rows(index, base_year, data_years)
     base = index.where(F.col("year") == F.lit(base_year)).select(F.col("cpi").alias("_base_cpi"))
     return (
         index.where(F.col("year").isNotNull())

@@ -114,8 +114,9 @@ def late_revisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def _factors(spark: SparkSession, folder: str, params: RunParams, data_years=None) -> DataFrame:
     index = read_price_index(spark, folder)
-    validate_price_index(index, params.base_year, data_years if data_years is not None else params.year_list)
-    return price_factors(index, params.base_year)
+    years = data_years if data_years is not None else params.year_list
+    validate_price_index(index, params.base_year, years)
+    return price_factors(index, params.base_year, years)
 
 
 def index_lookup(spark: SparkSession, folder: str, params: RunParams = DEFAULT) -> DataFrame:
@@ -128,7 +129,7 @@ def index_lookup(spark: SparkSession, folder: str, params: RunParams = DEFAULT)
     )
     index = read_price_index(spark, folder)
     validate_price_index(index, params.base_year, years, checks=("duplicate_year", "missing_base", "missing_year"))
-    factors = price_factors(index, params.base_year)
+    factors = price_factors(index, params.base_year, years)
     return years.join(F.broadcast(factors), "year", "left").select("year", "cpi", "factor")
 
 
