@@ -110,7 +110,7 @@ def source_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         (rows >= 1)
         & has_cur
         & (
-            ((F.size(values) == 1) & (values[0] == F.col("current_value")))
+            ((F.size(values) == 1) & values[0].eqNullSafe(F.col("current_value")))
             | ((F.size(values) == 0) & F.col("current_value").isNull())
         )
     )

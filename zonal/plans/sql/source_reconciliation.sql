@@ -32,5 +32,5 @@ WITH keyed AS (
 )
 SELECT geoid, year, response_values, response_rows, current_value FROM both_sides
 WHERE NOT (response_rows >= 1 AND has_current AND (
-    (len(response_values) = 1 AND response_values[1] = current_value)
+    (len(response_values) = 1 AND response_values[1] IS NOT DISTINCT FROM current_value)
     OR (len(response_values) = 0 AND current_value IS NULL)))
