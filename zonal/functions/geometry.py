@@ -61,6 +61,16 @@ def geojson_geometry(geom: Column | str) -> Column:
     return F.when(g.isNull(), F.lit(None).cast("string")).otherwise(body)
 
 
+def standard_geojson(geom: Column | str) -> Column:
+    """GeoJSON text that map tools read: a Polygon's coordinates are its rings,
+    a MultiPolygon's its parts; null for null geometry."""
+    g = _c(geom)
+    parts = g.getField("coords")
+    rings = F.coalesce(F.get(parts, F.lit(0)), F.array())
+    coordinates = F.when(g.getField("kind") == "Polygon", F.to_json(rings)).otherwise(F.to_json(parts))
+    return F.concat(F.lit('{"type":"'), g.getField("kind"), F.lit('","coordinates":'), coordinates, F.lit("}"))
+
+
 def geojson_geometry_struct(geom: Column | str) -> Column:
     """The same geometry as a struct for embedding in a feature; null stays null."""
     g = _c(geom)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonal.functions.geometry import geojson_geometry_struct
+from zonal.functions.geometry import geojson_geometry_struct, standard_geojson
 
 # Keep null properties in the written JSON instead of dropping the key.
 JSON_OPTIONS = {"ignoreNullFields": "false"}
@@ -26,6 +26,13 @@ def feature(properties: Sequence[str], geom: str = "geometry") -> Column:
     )
 
 
+def standard_feature(properties: Sequence[str], geom: str = "geometry") -> Column:
+    """As :func:`feature`, with coordinates nested as GeoJSON readers expect."""
+    shown = F.to_json(F.struct(*[F.col(p) for p in properties]), JSON_OPTIONS)
+    return F.concat(F.lit('{"type":"Feature","properties":'), shown, F.lit(',"geometry":'),
+                    F.coalesce(standard_geojson(geom), F.lit("null")), F.lit("}"))
+
+
 def write_lines(df: DataFrame, column: str, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write one text line per row (line-delimited GeoJSON)."""
     w = df.select(*partition_by, column).write.mode("overwrite")

@@ -10,6 +10,7 @@ from zonal.functions.text import compose_geoid
 from zonal.operators import spatial
 from zonal.plans.params import DEFAULT, RunParams
 from zonal.session import run_dir, ship_package
+from zonal.sources.shapefile import shapefile_scan, zip_members
 from zonal.sources.tables import read_tracts, read_zones
 
 ZONE = ["nta_code", "nta_name"]
@@ -222,10 +223,10 @@ def reproject_wgs84(spark: SparkSession, folder: str) -> DataFrame:
 def tract_features(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every distinct tract boundary as a GeoJSON feature line; written as
     line-delimited text files and returned as (GEOID, feature)."""
-    from zonal.operators.export import feature, write_lines
+    from zonal.operators.export import standard_feature, write_lines
 
     tracts = read_tracts(spark, folder).dropDuplicates(["GEOID"])
-    out = tracts.select("GEOID", feature(["GEOID", "NAME", "ALAND", "AWATER"]).alias("feature"))
+    out = tracts.select("GEOID", standard_feature(["GEOID", "NAME", "ALAND", "AWATER"]).alias("feature"))
     target = output or run_dir(spark, "tract_features")
     write_lines(out, "feature", target)
     return spark.read.text(target).select(
@@ -253,3 +254,19 @@ def county_feature_collections(spark: SparkSession, folder: str, output: str | N
         "overwrite"
     ).partitionBy("STATEFP", "COUNTYFP").text(f"{target}/geojson")
     return written.select("STATEFP", "COUNTYFP", F.col("features").cast("long").alias("features"), "collection")
+
+
+def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema("archive_id long, archive string, content binary").parquet(f"{folder}/boundary_archives.parquet")
+
+
+def archive_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file inside the landed boundary archives, with its size."""
+    ship_package(spark)
+    return zip_members(read_archives(spark, folder)).select("archive", "member", F.length("content").cast("long").alias("bytes"))
+
+
+def archived_tracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tract boundaries of the earlier layer, decoded from the landed archives."""
+    ship_package(spark)
+    return shapefile_scan(read_archives(spark, folder)).dropDuplicates(["GEOID"])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from zonal.functions.geometry import geojson_geometry, is_empty
 from zonal.operators import rollup, spatial
 from zonal.operators.estimates import current_estimates
-from zonal.operators.export import feature, write_lines
+from zonal.operators.export import standard_feature, write_lines
 from zonal.operators.prices import price_factors, round_half_even, validate_price_index
 from zonal.plans.boundaries import load_units
 from zonal.plans.params import DEFAULT, RunParams
@@ -101,7 +101,7 @@ def zone_price_map_run(
     out = output or run_dir(spark, "zone_price_map")
     index = index if index is not None else read_price_index(spark, folder)
     validate_price_index(index, params.base_year, params.year_list)
-    factors = price_factors(index, params.base_year)
+    factors = price_factors(index, params.base_year, params.year_list)
 
     resp = R.scoped(read_responses(spark, folder), params.years, None if all_states else params.state)
     obs = R.observations(resp, None if all_states else params.counties, params.null_values)
@@ -127,7 +127,7 @@ def zone_price_map_run(
     features = cut_lineage(
         joined.select(*ZONE, *[round_half_even(c).alias(c) for c in rent_cols], "geometry")
     )
-    write_lines(features.select(feature(ZONE + rent_cols).alias("feature")), "feature", f"{out}/features")
+    write_lines(features.select(standard_feature(ZONE + rent_cols).alias("feature")), "feature", f"{out}/features")
     run = MapRun(observations, rejects, units, zone_table, crosswalk, zone_years, adjusted, wide, features, out)
     run.stage_counts().write.mode("overwrite").parquet(f"{out}/stage_counts")
     return run
@@ -181,7 +181,7 @@ def constant_prices(spark: SparkSession, folder: str, params: RunParams = DEFAUL
     index = read_price_index(spark, folder)
     validate_price_index(index, params.base_year, params.year_list)
     med = rollup_to_zones(spark, folder, params)
-    return rollup.restate(med, price_factors(index, params.base_year), "B25064_001E", "rent_adj")
+    return rollup.restate(med, price_factors(index, params.base_year, params.year_list), "B25064_001E", "rent_adj")
 
 
 def wide_panel(spark: SparkSession, folder: str, params: RunParams = DEFAULT) -> DataFrame:
@@ -199,7 +199,7 @@ def identity_zone_price_map(spark: SparkSession, folder: str, params: RunParams
     out = run_dir(spark, "identity_zone_price_map")
     index = read_price_index(spark, folder)
     validate_price_index(index, params.base_year, params.year_list)
-    factors = price_factors(index, params.base_year)
+    factors = price_factors(index, params.base_year, params.year_list)
     units = load_units(spark, folder, params).where(~is_empty("geometry"))
     zones = units.dropDuplicates(["GEOID"]).select(
         F.col("GEOID").alias("nta_code"),
@@ -211,10 +211,10 @@ def identity_zone_price_map(spark: SparkSession, folder: str, params: RunParams
     obs = load_flow_observations(spark, folder, params)
     med = rollup.zone_year_medians(rollup.attach_zones(obs, crosswalk), "B25064_001E", out="B25064_001E")
     adjusted = rollup.restate(med, factors, "B25064_001E", "rent_adj")
-    wide = rollup.zone_wide(adjusted, "rent_adj", rounded=True)
+    wide = rollup.zone_wide(adjusted, "rent_adj", years=params.year_list, rounded=True)
     rent_cols = [c for c in wide.columns if c.startswith("rent_")]
     features = cut_lineage(rollup.attach_to_zones(zones.drop("GEOID"), wide))
-    write_lines(features.select(feature(ZONE + rent_cols).alias("feature")), "feature", f"{out}/features")
+    write_lines(features.select(standard_feature(ZONE + rent_cols).alias("feature")), "feature", f"{out}/features")
     counts = [
         ("observations", obs),
         ("units", units),
@@ -280,7 +280,7 @@ def zone_base_medians(
     validate_price_index(index, params.base_year, params.year_list)
     rows = current_in_zones(spark, folder, params.years, crosswalk=crosswalk)
     med = rollup.zone_year_medians(rows, "value", out="_median")
-    return rollup.restate(med, price_factors(index, params.base_year), "_median", "median_base").drop("_median")
+    return rollup.restate(med, price_factors(index, params.base_year, params.year_list), "_median", "median_base").drop("_median")
 
 
 def estimates_zone_price_map(
@@ -291,7 +291,7 @@ def estimates_zone_price_map(
 ) -> DataFrame:
     """Constant-price zone map from the landed flat rows, one row per distinct zone."""
     m = zone_base_medians(spark, folder, params, crosswalk=crosswalk)
-    wide = rollup.zone_wide(m, "median_base", rounded=True)
+    wide = rollup.zone_wide(m, "median_base", years=params.year_list, rounded=True)
     zones = read_zones(spark, folder).select(*ZONE)
     return rollup.attach_to_zones(zones, wide)
 
