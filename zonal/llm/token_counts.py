@@ -48,8 +48,10 @@ def frequent_words(docs: DataFrame, text: str, size: int, tracked: int = 60_000,
     words = docs.select(F.pmod(F.spark_partition_id(), F.lit(groups)).alias("g"),
                         F.explode(F.split(docs[text], " ")).alias("w")).where("length(w) between 1 and 40")
     sketches = words.groupBy("g").agg(F.expr(f"approx_top_k_accumulate(w, {tracked})").alias("s"))
-    top = sketches.agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(s, {tracked}), {size})").alias("top")).first()
-    return [row["item"] for row in top["top"] or []]
+    # grouped by a constant, as a sketch cannot start from a task without rows
+    merged = sketches.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(s, {tracked})").alias("s"))
+    top = merged.select(F.expr(f"approx_top_k_estimate(s, {size})").alias("top")).first()
+    return [row["item"] for row in top["top"]] if top else []
 
 
 class RareLengths(dict):
