@@ -1,26 +1,27 @@
-"""Distributed polygon containment join.
+"""Distributed joins of polygons with polygons and points.
 
 Plan shape (filter and refine):
 
-1. Each zone gets a grid level ``k = ceil(log2(max(width, height)))`` so its
-   bounding box covers at most 2 x 2 cells of side ``2**k``; it is exploded
-   over those cells.  No zone is capped and none can explode the join.
-2. Each unit is keyed by the cell of its box's lower-left corner at every
-   level in use (a containing zone's box holds that corner, so no pair is
-   missed and none repeats).  For box-intersection pairs, units are exploded
-   over their cells too and a pair is kept only in the cell holding the
-   lower-left corner of the boxes' intersection.
-3. An equi-join on (level, cell), then a box test, leaves candidate pairs;
-   only these reach Python, in Arrow batches, for the exact polygon test in
-   ``zonal.operators.containment``.
-
-The join is an ordinary shuffle join on the cell key; Spark/AQE choose
-broadcast or sort-merge from runtime sizes and split skewed cells.
+1. Only ids and bounding boxes take part in the search.  A shape's own grid
+   level is ``k = ceil(log2(max(width, height)))``, where its box covers at most
+   2 x 2 cells of side ``2**k``.  A pair meets at the level of its larger shape,
+   so no shape is ever cut into cells finer than itself, however much sizes
+   differ.
+2. For pairs where the zone's box holds the unit's, the unit has one cell at
+   each level: that of its box's lower-left corner.  For boxes that only meet, a
+   pair is kept in the cell that holds the lower-left corner of what they share.
+3. Polygons are fetched by id for the pairs that remain, and compared in Arrow
+   batches by the kernels in ``zonal.operators.containment`` and
+   ``zonal.operators.overlap``.
+
+The joins are ordinary equi-joins on the cell or the ids; Spark chooses
+broadcast or sort-merge from runtime sizes and splits skewed cells.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,23 +30,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zonal.functions.geometry import bbox, is_empty
+from zonal.operators.containment import all_rings, edges_of, intersects, locate, relate
+from zonal.operators.overlap import areas
+from zonal.session import cut_lineage, default_parallelism
 
 # Smallest grid level: cells of 2**-60 units; degenerate (zero-extent) boxes
 # use it instead of log2(0).
 _MIN_LEVEL = -60
 
+CELL = ["_lvl", "_cx", "_cy"]
+
 
 def prepare(df: DataFrame, ids: Sequence[str], geom: str = "geometry", prefix: str = "") -> DataFrame:
-    """Id columns, the geometry and its bounding box; drops null/empty
-    geometry (which lies in nothing and holds nothing).  The box is computed
-    in one pass and reused by every later condition."""
+    """Distinct ids with their bounding box, written once; null and empty
+    geometry (which lies in nothing and holds nothing) is left out."""
     present = df.where(F.coalesce(F.size(F.col(geom).getField("coords")), F.lit(0)) > 0).where(~is_empty(geom))
-    boxed = present.select(*[F.col(c) for c in ids], F.col(geom).alias(f"{prefix}geometry"), bbox(geom).alias("_bb"))
-    return boxed.select(
-        *ids,
-        f"{prefix}geometry",
-        *[F.col(f"_bb.{k}").alias(f"{prefix}{k}") for k in ("xmin", "ymin", "xmax", "ymax")],
-    )
+    boxed = present.select(*ids, bbox(geom).alias("_bb"))
+    corners = [F.col(f"_bb.{k}").alias(f"{prefix}{k}") for k in ("xmin", "ymin", "xmax", "ymax")]
+    return cut_lineage(boxed.select(*ids, *corners).distinct())
 
 
 def _level(prefix: str) -> Column:
@@ -65,39 +67,44 @@ def _explode_cells(df: DataFrame, prefix: str) -> DataFrame:
     )
 
 
+def _own_cells(df: DataFrame, prefix: str) -> DataFrame:
+    return _explode_cells(df.withColumn("_lvl", _level(prefix)), prefix)
+
+
+def _at_levels_of(df: DataFrame, prefix: str, other: DataFrame, other_prefix: str, from_own: int) -> DataFrame:
+    """``df`` once for each level in use by ``other`` that is at least its own plus ``from_own``."""
+    levels = F.broadcast(other.select(_level(other_prefix).alias("_lvl")).distinct())  # at most ~1100 values
+    return df.crossJoin(levels).where(F.col("_lvl") >= _level(prefix) + from_own)
+
+
 def candidate_pairs(units: DataFrame, zones: DataFrame, mode: str = "contains") -> DataFrame:
     """Pairs whose boxes nest (``contains``: zone box holds unit box) or meet
     (``intersects``: closed boxes intersect).  Inputs come from ``prepare``
     with prefixes ``u_`` and ``z_``."""
-    zc = _explode_cells(zones.withColumn("_lvl", _level("z_")), "z_")
-    levels = F.broadcast(zones.select(_level("z_").alias("_lvl")).distinct())  # at most ~1100 values
-    ul = units.crossJoin(levels)
     if mode == "contains":
-        # a containing zone is at least as large as the unit, so its level is
-        # at least the unit's own level: lower levels cannot match
-        ul = ul.where(F.col("_lvl") >= _level("u_"))
-        uc = ul.withColumn("_cx", _cell(F.col("u_xmin"), F.col("_lvl"))).withColumn(
-            "_cy", _cell(F.col("u_ymin"), F.col("_lvl"))
-        )
-        box = (
+        # a containing zone is at least as large as the unit
+        corner = _at_levels_of(units, "u_", zones, "z_", 0).withColumn(
+            "_cx", _cell(F.col("u_xmin"), F.col("_lvl"))).withColumn("_cy", _cell(F.col("u_ymin"), F.col("_lvl")))
+        nested = (
             (F.col("z_xmin") <= F.col("u_xmin"))
             & (F.col("z_ymin") <= F.col("u_ymin"))
             & (F.col("z_xmax") >= F.col("u_xmax"))
             & (F.col("z_ymax") >= F.col("u_ymax"))
         )
-        return uc.join(zc, ["_lvl", "_cx", "_cy"]).where(box)
+        return corner.join(_own_cells(zones, "z_"), CELL).where(nested)
     if mode == "intersects":
-        uc = _explode_cells(ul, "u_")
-        box = (
+        larger_zone = _explode_cells(_at_levels_of(units, "u_", zones, "z_", 0), "u_").join(_own_cells(zones, "z_"), CELL)
+        larger_unit = _own_cells(units, "u_").join(_explode_cells(_at_levels_of(zones, "z_", units, "u_", 1), "z_"), CELL)
+        meet = (
             (F.col("z_xmin") <= F.col("u_xmax"))
             & (F.col("u_xmin") <= F.col("z_xmax"))
             & (F.col("z_ymin") <= F.col("u_ymax"))
             & (F.col("u_ymin") <= F.col("z_ymax"))
         )
-        ref = (_cell(F.greatest("u_xmin", "z_xmin"), F.col("_lvl")) == F.col("_cx")) & (
+        once = (_cell(F.greatest("u_xmin", "z_xmin"), F.col("_lvl")) == F.col("_cx")) & (
             _cell(F.greatest("u_ymin", "z_ymin"), F.col("_lvl")) == F.col("_cy")
         )
-        return uc.join(zc, ["_lvl", "_cx", "_cy"]).where(box & ref)
+        return larger_zone.unionByName(larger_unit).where(meet & once)
     raise ValueError(f"unknown mode {mode!r}")
 
 
@@ -136,49 +143,51 @@ def decode_coords(coords: pa.Array) -> list:
     return out
 
 
-def _relate_batches(id_cols: Sequence[str]):
-    from zonal.operators.containment import relate
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            a_geoms = decode_coords(b.column("u_coords"))
-            z_geoms = decode_coords(b.column("z_coords"))
-            within = np.zeros(b.num_rows, dtype=bool)
-            meets = np.zeros(b.num_rows, dtype=bool)
-            for i, (ga, gz) in enumerate(zip(a_geoms, z_geoms)):
-                if ga is None or gz is None:
-                    continue
-                within[i], meets[i] = relate(ga, gz)
-            cols = [b.column(c) for c in id_cols] + [pa.array(within), pa.array(meets)]
-            yield pa.RecordBatch.from_arrays(cols, names=list(id_cols) + ["within", "meets"])
-
-    return run
-
-
 def refine_partitions(df: DataFrame) -> int:
     """Partitions for the Python refinement step: enough to keep every core
     busy.  An explicit count, so adaptive execution does not coalesce this
     CPU-heavy (but byte-light) stage into a few tasks."""
-    from zonal.session import default_parallelism
-
     spark = df.sparkSession
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     return max(2 * default_parallelism(spark), shuffle)
 
 
-def relate_pairs(pairs: DataFrame, id_cols: Sequence[str]) -> DataFrame:
-    """Exact (within, meets) for each candidate pair, in Arrow batches."""
-    pairs = pairs.repartition(refine_partitions(pairs), *id_cols)
-    src = pairs.select(
-        *id_cols,
-        F.col("u_geometry.coords").alias("u_coords"),
-        F.col("z_geometry.coords").alias("z_coords"),
-    )
-    out_schema = T.StructType(
-        [src.schema[c] for c in id_cols]
-        + [T.StructField("within", T.BooleanType()), T.StructField("meets", T.BooleanType())]
-    )
-    return src.mapInArrow(_relate_batches(list(id_cols)), out_schema)
+def with_shapes(pairs: DataFrame, layer: DataFrame, ids: Sequence[str], name: str) -> DataFrame:
+    """``pairs`` with the coordinates of the ``layer`` row that has the same ids."""
+    shapes = layer.where(~is_empty("geometry")).select(
+        *[F.col(c).alias(f"_{name}_{c}") for c in ids], F.col("geometry.coords").alias(name))
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{name}_{c}")) for c in ids])
+    return pairs.join(shapes, same).drop(*[f"_{name}_{c}" for c in ids])
+
+
+def compare(pairs: DataFrame, ids: Sequence[str], first: Sequence[str], second: str, results: str, kernel: Callable) -> DataFrame:
+    """``ids`` and the ``results`` (a schema) of ``kernel`` for every pair, in Arrow batches.
+
+    The kernel gets a row's ``first`` columns and its ``second`` polygon; a
+    polygon is a list of parts of ring arrays.  Rows repeated with the same ids
+    are copies, so one of each stays.
+    """
+    ids = list(ids)
+    src = pairs.select(*ids, *first, second).repartition(refine_partitions(pairs), *ids)
+    found = T.StructType.fromDDL(results)
+    names = ids + found.names
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            inputs = [decode_coords(b.column(c)) if pa.types.is_list(b.column(c).type) else b.column(c).to_pylist()
+                      for c in (*first, second)]
+            rows = [kernel(*row) for row in zip(*inputs)]
+            columns = [pa.array([row[i] for row in rows]) for i in range(len(found))] if rows else [pa.array([])] * len(found)
+            yield pa.RecordBatch.from_arrays([b.column(c) for c in ids] + columns, names=names)
+
+    return src.mapInArrow(run, T.StructType([src.schema[c] for c in ids] + found.fields)).dropDuplicates(ids)
+
+
+def _compare_layers(units, zones, unit_ids, zone_ids, mode, results, kernel) -> DataFrame:
+    ids = [*unit_ids, *zone_ids]
+    near = candidate_pairs(prepare(units, unit_ids, prefix="u_"), prepare(zones, zone_ids, prefix="z_"), mode).select(*ids)
+    shaped = with_shapes(with_shapes(near, units, unit_ids, "u_coords"), zones, zone_ids, "z_coords")
+    return compare(shaped, ids, ["u_coords"], "z_coords", results, kernel)
 
 
 def containment_pairs(
@@ -189,19 +198,32 @@ def containment_pairs(
     mode: str = "contains",
 ) -> DataFrame:
     """(unit ids, zone ids, within, meets) for candidate pairs of distinct
-    units and zones with non-empty geometry.
+    units and zones with non-empty geometry."""
+    return _compare_layers(units, zones, unit_ids, zone_ids, mode, "within boolean, meets boolean", relate)
 
-    Rows repeated with the same ids are copies, so they are removed from the
-    small result rather than by shuffling whole geometries up front."""
-    u = prepare(units, unit_ids, prefix="u_")
-    z = prepare(zones, zone_ids, prefix="z_")
-    pairs = candidate_pairs(u, z, mode)
-    ids = list(unit_ids) + list(zone_ids)
-    return relate_pairs(pairs, ids).dropDuplicates(ids)
 
-
-def within_matches(units: DataFrame, zones: DataFrame, unit_ids=("GEOID",), zone_ids=("nta_code", "nta_name")) -> DataFrame:
-    """Distinct (unit ids, zone ids) where the unit lies within the zone."""
+def shared_areas(
+    units: DataFrame,
+    zones: DataFrame,
+    unit_ids: Sequence[str] = ("GEOID",),
+    zone_ids: Sequence[str] = ("nta_code", "nta_name"),
+) -> DataFrame:
+    """(unit ids, zone ids, common, unit_area, zone_area) for distinct units and
+    zones that have area in common; plane areas, holes left out."""
+    found = _compare_layers(units, zones, unit_ids, zone_ids, "intersects",
+                            "common double, unit_area double, zone_area double", areas)
+    return found.where("common > 0")
+
+
+def within_matches(units: DataFrame, zones: DataFrame, unit_ids=("GEOID",), zone_ids=("nta_code", "nta_name"),
+                   slack: float = 0.0) -> DataFrame:
+    """Distinct (unit ids, zone ids) where the unit lies within the zone.
+
+    With ``slack``, up to that share of the unit's area may lie outside: borders
+    that came through a projection no longer fall exactly on each other."""
+    if slack > 0:
+        rel = shared_areas(units, zones, unit_ids, zone_ids)
+        return rel.where(F.col("common") >= (1 - slack) * F.col("unit_area")).select(*unit_ids, *zone_ids)
     rel = containment_pairs(units, zones, unit_ids, zone_ids, "contains")
     return rel.where("within").select(*unit_ids, *zone_ids)
 
@@ -211,14 +233,19 @@ def spatial_join_within(
     zones: DataFrame,
     unit_ids=("GEOID",),
     zone_ids=("nta_code", "nta_name"),
+    slack: float = 0.0,
 ) -> DataFrame:
     """Left spatial join: every distinct unit with each zone that wholly
     contains it; a unit in no zone (or without geometry) gets null zone ids."""
-    matches = within_matches(units, zones, unit_ids, zone_ids)
+    matches = within_matches(units, zones, unit_ids, zone_ids, slack)
     keys = units.select(*unit_ids).distinct()
     return keys.join(matches, list(unit_ids), "left").select(*unit_ids, *zone_ids)
 
 
+def _holds_point(x: float, y: float, polygon: list) -> tuple[bool]:
+    return (bool(locate([x], [y], edges_of(all_rings(polygon)))[0] >= 0),)
+
+
 def point_zone_matches(
     points: DataFrame,
     zones: DataFrame,
@@ -228,59 +255,25 @@ def point_zone_matches(
     y: str = "y",
 ) -> DataFrame:
     """(point ids, zone ids) where the zone contains the point, boundary
-    included and holes excluded (grid join, then an exact test in Arrow)."""
-    z = prepare(zones, zone_ids, prefix="z_")
-    p = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
-        *point_ids,
-        F.col(x).alias("u_xmin"),
-        F.col(y).alias("u_ymin"),
-        F.col(x).alias("u_xmax"),
-        F.col(y).alias("u_ymax"),
-    )
-    pairs = candidate_pairs(p, z, "contains")
-    pairs = pairs.repartition(refine_partitions(pairs), *point_ids)
-    src = pairs.select(*point_ids, *zone_ids, F.col("u_xmin").alias("px"), F.col("u_ymin").alias("py"),
-                       F.col("z_geometry.coords").alias("z_coords"))
-    ids = list(point_ids) + list(zone_ids)
-    schema = T.StructType([src.schema[c] for c in ids] + [T.StructField("inside", T.BooleanType())])
+    included and holes excluded."""
+    corners = [F.col(c).alias(name) for name, c in (("u_xmin", x), ("u_ymin", y), ("u_xmax", x), ("u_ymax", y))]
+    p = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(*point_ids, *corners)
+    ids = [*point_ids, *zone_ids]
+    near = candidate_pairs(p, prepare(zones, zone_ids, prefix="z_")).select(*ids, "u_xmin", "u_ymin")
+    shaped = with_shapes(near, zones, zone_ids, "z_coords")
+    return compare(shaped, ids, ["u_xmin", "u_ymin"], "z_coords", "inside boolean", _holds_point).where("inside").select(*ids)
 
-    def run(batches):
-        from zonal.operators.containment import all_rings, edges_of, locate
 
-        for b in batches:
-            zs = decode_coords(b.column("z_coords"))
-            px = b.column("px").to_numpy(zero_copy_only=False)
-            py = b.column("py").to_numpy(zero_copy_only=False)
-            inside = np.zeros(b.num_rows, dtype=bool)
-            for i, g in enumerate(zs):
-                if g is not None:
-                    inside[i] = bool(locate([px[i]], [py[i]], edges_of(all_rings(g)))[0] >= 0)
-            yield pa.RecordBatch.from_arrays([b.column(c) for c in ids] + [pa.array(inside)], names=ids + ["inside"])
+def _touch(a: list, b: list) -> tuple[bool]:
+    return (intersects(a, b),)
 
-    return src.mapInArrow(run, schema).where("inside").select(*ids).distinct()
 
-
-def touching_pairs(units: DataFrame, unit_id: str = "GEOID") -> DataFrame:
+def touching_pairs(units: DataFrame, unit_id: str = "GEOID", of: DataFrame | None = None) -> DataFrame:
     """(id, neighbour) for distinct units whose closed boundaries meet
-    (shared edges or corners); each unordered pair appears in both orders."""
-    u = prepare(units, [unit_id], prefix="u_")
-    z = prepare(units.withColumnRenamed(unit_id, "_other"), ["_other"], prefix="z_")
-    pairs = candidate_pairs(u, z, "intersects").where(F.col(unit_id) != F.col("_other"))
-    pairs = pairs.repartition(refine_partitions(pairs), unit_id)
-    src = pairs.select(
-        unit_id, "_other", F.col("u_geometry.coords").alias("u_coords"), F.col("z_geometry.coords").alias("z_coords")
-    )
-    schema = T.StructType([src.schema[unit_id], T.StructField("neighbour", T.StringType()), T.StructField("touch", T.BooleanType())])
+    (shared edges or corners); each unordered pair appears in both orders.
 
-    def run(batches):
-        from zonal.operators.containment import intersects
-
-        for b in batches:
-            a_g = decode_coords(b.column("u_coords"))
-            z_g = decode_coords(b.column("z_coords"))
-            hit = np.array([bool(x is not None and y is not None and intersects(x, y)) for x, y in zip(a_g, z_g)], dtype=bool)
-            yield pa.RecordBatch.from_arrays(
-                [b.column(unit_id), b.column("_other"), pa.array(hit)], names=[unit_id, "neighbour", "touch"]
-            )
-
-    return src.mapInArrow(run, schema).where("touch").select(unit_id, "neighbour").distinct()
+    ``of`` holds the ids whose neighbours are wanted, if not all."""
+    wanted = units if of is None else units.join(of.select(unit_id).distinct(), unit_id, "left_semi")
+    others = units.withColumnRenamed(unit_id, "neighbour")
+    found = _compare_layers(wanted, others, [unit_id], ["neighbour"], "intersects", "touch boolean", _touch)
+    return found.where(F.col("touch") & (F.col(unit_id) != F.col("neighbour"))).select(unit_id, "neighbour")
