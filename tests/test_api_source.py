@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import pytest
+from builders import write_tables
 
+from zonal.plans.responses import fetch_unfinished
 from zonal.sources import responses as R
 from zonal.sources.api import fetch_responses, http_transport, request_manifest
 
@@ -30,6 +33,16 @@ def test_manifest_and_fetch(spark):
     ]
 
 
+def test_restart_fetches_only_what_is_open(spark, tmp_path):
+    at = dt.datetime(2024, 1, 1)
+    # made-up attempts: one request failed twice, one was answered at the second attempt
+    rows = [(1, 2010, "17", "u/open", 500, "text/html", at, "busy"), (2, 2010, "17", "u/open", 404, "text/html", at, "gone"),
+            (3, 2010, "17", "u/done", 500, "text/html", at, "busy"), (4, 2010, "17", "u/done", 200, "application/json", at, "[]")]
+    folder = write_tables(spark, str(tmp_path), survey_responses=rows)
+    got = fetch_unfinished(spark, folder, lambda url: (200, "application/json", f"[{len(url)}]")).collect()
+    assert [(r["url"], r["year"], r["state"], r["http_status"], r["body"]) for r in got] == [("u/open", 2010, "17", 200, "[6]")]
+
+
 def test_key_never_in_errors():
     # a made-up key, not a real credential
     t = http_transport(api_key="made-up-secret", timeout=0.01)

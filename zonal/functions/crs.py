@@ -120,3 +120,14 @@ def to_wgs84(geom: Column | str) -> Column:
     """Geometry in EPSG:2263 feet to degrees labelled WGS84 (srid 4326)."""
     g = F.col(geom) if isinstance(geom, str) else geom
     return _map_vertices(g, inverse_lonlat, WGS84_SRID)
+
+
+def to_degrees(geom: Column | str) -> Column:
+    """Geometry of any system known here in degrees, told by its srid: NAD83 and
+    WGS84 stay as they are, state-plane feet are converted.  Another srid, or
+    none, fails the job."""
+    g = F.col(geom) if isinstance(geom, str) else geom
+    srid = g.getField("srid")
+    unknown = F.raise_error(F.concat(F.lit("unknown coordinate system: srid "), F.coalesce(srid.cast("string"), F.lit("null"))))
+    return (F.when(g.isNull() | srid.isin(NAD83_SRID, WGS84_SRID), g)
+            .when(srid == STATE_PLANE_SRID, to_wgs84(g)).otherwise(unknown))

@@ -259,8 +259,9 @@ def impute_missing_estimates(spark: SparkSession, folder: str, params: RunParams
         .when(F.col("_pv").isNotNull() | F.col("_nv").isNotNull(), F.lit("carried")).alias("_m"),
     )
     temporal = cut_lineage(temporal)
-    neighbours = spatial.touching_pairs(read_tracts(spark, folder).select("GEOID", "geometry"))
     empty_tracts = temporal.where(F.col("_t").isNull()).select("geoid", "year")
+    neighbours = spatial.touching_pairs(read_tracts(spark, folder).select("GEOID", "geometry"),
+                                        of=empty_tracts.select(F.col("geoid").alias("GEOID")))
     from_neighbours = (
         empty_tracts.join(neighbours.withColumnRenamed("GEOID", "_gid"), F.col("geoid") == F.col("_gid"))
         .join(

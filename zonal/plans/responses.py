@@ -9,6 +9,7 @@ from zonal.operators.estimates import current_estimates
 from zonal.plans.params import DEFAULT, RunParams
 from zonal.session import run_dir
 from zonal.sources import responses as R
+from zonal.sources.api import Transport, fetch_responses
 from zonal.sources.tables import OBSERVATIONS, read_estimates, read_responses
 
 
@@ -74,6 +75,11 @@ def unfinished_requests(spark: SparkSession, folder: str, params: RunParams = DE
     )
 
 
+def fetch_unfinished(spark: SparkSession, folder: str, transport: Transport, params: RunParams = DEFAULT) -> DataFrame:
+    """Responses to the requests that a stopped ingest left open, to be landed beside the others."""
+    return fetch_responses(unfinished_requests(spark, folder, params), transport)
+
+
 def load_observations(
     spark: SparkSession, folder: str, params: RunParams = DEFAULT, output: str | None = None
 ) -> DataFrame:

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zonal.functions.geometry import geojson_geometry, is_empty
+from zonal.functions.crs import to_degrees
+from zonal.functions.geometry import geojson_geometry, is_empty, standard_geojson
 from zonal.operators import rollup, spatial
 from zonal.operators.estimates import current_estimates
 from zonal.operators.export import standard_feature, write_lines
@@ -81,6 +82,7 @@ def zone_price_map_run(
     output: str | None = None,
     zones: DataFrame | None = None,
     index: DataFrame | None = None,
+    slack: float = 0.0,
 ) -> MapRun:
     """Survey responses and boundaries to one map feature per zone.
 
@@ -90,7 +92,8 @@ def zone_price_map_run(
        partitioned by year; failed responses go to a rejects table;
        (``index`` replaces the folder's price_index table, e.g. a CSV read
        with ``zonal.sources.tables.read_price_index_csv``; ``zones`` replaces
-       the zone layer, e.g. tracts as their own zones)
+       the zone layer and may come in state-plane feet: give ``slack`` then, the
+       share of a tract that may lie outside its zone, as projected borders bend)
     3. units = tract boundaries of the target counties (all with
        ``all_states``); crosswalk = spatial join to the zones, written once;
     4. exact zone-year medians, restated in base-year prices, pivoted;
@@ -112,8 +115,8 @@ def zone_price_map_run(
     rejects = spark.read.schema(REJECTS).parquet(f"{out}/rejects")
 
     units = read_tracts(spark, folder).select("GEOID", "geometry") if all_states else load_units(spark, folder, params)
-    zone_table = zones if zones is not None else read_zones(spark, folder)
-    spatial.spatial_join_within(units, zone_table).write.mode("overwrite").parquet(f"{out}/crosswalk")
+    zone_table = read_zones(spark, folder) if zones is None else zones.withColumn("geometry", to_degrees("geometry"))
+    spatial.spatial_join_within(units, zone_table, slack=slack).write.mode("overwrite").parquet(f"{out}/crosswalk")
     crosswalk = spark.read.schema(CROSSWALK).parquet(f"{out}/crosswalk")
 
     named = crosswalk.where(F.col("nta_code").isNotNull() & F.col("nta_name").isNotNull())
@@ -296,6 +299,23 @@ def estimates_zone_price_map(
     return rollup.attach_to_zones(zones, wide)
 
 
+def delivered_zone_price_map(spark: SparkSession, folder: str, layer: DataFrame, params: RunParams = DEFAULT,
+                             slack: float = 0.001) -> DataFrame:
+    """Constant-price zone map for a zone layer in any known coordinate system.
+
+    Tracts belong to a zone when at most ``slack`` of their area lies outside it.
+    Features are written as GeoJSON lines in degrees and returned as rows, all
+    years present."""
+    ship_package(spark)
+    layer = cut_lineage(layer.dropDuplicates(ZONE).withColumn("geometry", to_degrees("geometry")))
+    crosswalk = spatial.within_matches(read_tracts(spark, folder), layer, slack=slack)
+    wide = rollup.zone_wide(zone_base_medians(spark, folder, params, crosswalk), "median_base", years=params.year_list, rounded=True)
+    features = cut_lineage(rollup.attach_to_zones(layer, wide))
+    rents = [c for c in wide.columns if c.startswith("rent_")]
+    write_lines(features.select(standard_feature(ZONE + rents).alias("feature")), "feature", run_dir(spark, "delivered_zone_price_map"))
+    return features.select(*ZONE, *rents, standard_geojson("geometry").alias("geometry"))
+
+
 def zone_year_change(
     spark: SparkSession,
     folder: str,
