@@ -3,8 +3,8 @@
 Known credential shapes are matched directly.  Other long unbroken strings are
 candidates: a window slides over each one, character counts are kept up to date
 as a character enters and another leaves, and a string whose windows reach the
-entropy expected of random characters of its class is reported, unless an
-allow-list explains it.
+entropy expected of random characters of its class is reported.  Parts that an
+allow-list explains do not count; the rest of the string still does.
 """
 
 from __future__ import annotations
@@ -33,11 +33,13 @@ WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/=_-]{20,}"
 #: character class: (pattern of a whole candidate, least entropy in bits of its best window)
 CLASSES = {"hex": (r"^[0-9a-fA-F]+$", 3.0), "alphanumeric": (r"^[A-Za-z0-9]+$", 3.7), "encoded": (r"^[A-Za-z0-9+/=_-]+$", 3.8)}
-#: strings that look random but are not secrets: plain words and numbers, UUIDs, dates, samples from manuals
-ALLOWED = (
-    r"^[A-Za-z_=/+-]+$|^[0-9_=/+-]+$|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
-    r"|(?i)example|(?i)sample|(?i)placeholder|^(.{1,4})\2{4,}|^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+#: parts that look random but are not secrets: dates and repeats at the start, words of samples, the secret key printed in AWS manuals
+EXPLAINED = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}|^(.{1,4})\1{4,}|wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY"
+    r"|(?<![A-Za-z0-9])[A-Za-z0-9]*(?i:example|sample|placeholder)[A-Za-z0-9]*[/+=_-]*"
 )
+#: what may be left without being a secret: plain words and numbers, UUIDs
+ALLOWED = r"^[A-Za-z_=/+-]+$|^[0-9_=/+-]+$|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
 ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/=_-"
 FOUND = "array<struct<start:int,kind:int,end:int>>"
 
@@ -75,10 +77,13 @@ def window_entropy(value: Column, size: int = WINDOW) -> Column:
 
 
 def _random_looking(value: Column) -> Column:
-    bits = F.lit(None).cast("double")
-    for pattern, least in reversed(CLASSES.values()):
-        bits = F.when(value.rlike(pattern), F.lit(least)).otherwise(bits)
-    return ~value.rlike(ALLOWED) & (window_entropy(value) >= bits)
+    def judge(rest: Column) -> Column:
+        bits = F.lit(None).cast("double")
+        for pattern, least in reversed(CLASSES.values()):
+            bits = F.when(rest.rlike(pattern), F.lit(least)).otherwise(bits)
+        return (F.length(rest) >= WINDOW) & ~rest.rlike(ALLOWED) & (window_entropy(rest) >= bits)
+
+    return F.exists(F.array(F.regexp_replace(value, EXPLAINED, "")), judge)
 
 
 def _at_least(length: int) -> Callable[[Column], Column]:
@@ -97,8 +102,8 @@ def secret_spans(text: Column) -> Column:
     """All findings of a text as ``array<struct<start, kind, end>>``, ordered.
 
     ``kind`` indexes KINDS; positions are code points from 0, end exclusive.
-    Credential patterns may overlap each other; an entropy finding that overlaps
-    one of them is dropped.  Null text has no findings.
+    Findings may overlap each other; an entropy finding is dropped only where a
+    credential pattern's finding contains all of it.  Null text has no findings.
     """
     base = F.concat(*[
         _findings(text, kind, gate, match_spans(text, pattern, group), _at_least(length))
@@ -107,7 +112,7 @@ def secret_spans(text: Column) -> Column:
     extra = _findings(text, "entropy", CANDIDATE, match_spans(text, CANDIDATE), _random_looking)
     both = F.struct(base.alias("base"), extra.alias("extra"))
     return F.transform(F.array(both), lambda f: F.array_sort(F.concat(f["base"], F.filter(
-        f["extra"], lambda x: ~F.exists(f["base"], lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"]))))))[0]
+        f["extra"], lambda x: ~F.exists(f["base"], lambda b: (b["start"] <= x["start"]) & (x["end"] <= b["end"]))))))[0]
 
 
 def scan(docs: DataFrame, text: str = "text", spans: str = "secret_spans") -> DataFrame:
