@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonal.llm.components import connected_components
-from zonal.session import cut_lineage
+from zonal.session import cut_lineage, run_dir
 
 SEED = 42
 
@@ -186,8 +186,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, radius: int = 3) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: the one whose key is the smallest.
 
-    Repeated rows with that key all stay, and so do rows with a null key.
+    Rows count one by one, whether or not their keys repeat; of rows with the same
+    key one stays, and a null key comes last.  The rows are written with ids of
+    their own first, so that every later step sees the same ids.
     """
-    groups = near_duplicates(docs, key, text, shingle, radius)
-    gone = groups.where(F.col(key) != F.col("component_id")).select(key).distinct()
-    return docs.join(gone, key, "left_anti").select(*docs.columns)
+    row = "row" + "_" * max(map(len, docs.columns))
+    path = f"{run_dir(docs.sparkSession, 'near-duplicates')}/rows"
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    groups = near_duplicates(rows, row, text, shingle, radius).select(row, "component_id")
+    ranked = groups.join(rows.select(row, F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key"), row).alias("rank")), row)
+    first = ranked.groupBy("component_id").agg(F.min("rank").alias("rank")).select(F.col("rank")[row].alias(row))
+    gone = groups.select(row).join(first, row, "left_anti")
+    return rows.join(gone, row, "left_anti").select(*docs.columns)
