@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from zonal.llm import language_id, quality, vector_search
+from zonal.llm import language_id, quality, samples, vector_search
 
 SYLLABLES = {"aa": ["the", "ing", "er", "and"], "bb": ["eau", "ment", "é", "que"], "cc": ["sch", "ung", "ü", "keit"]}
 
@@ -47,6 +47,18 @@ def test_languages_of_unseen_texts(spark):
     assert language_id.keep_languages(docs, model, ["bb"]).count() == sum(r["lang_pred"] == "bb" and r["score"] >= 0.5 for r in found.values())
 
 
+def test_copies_do_not_crowd_out_languages(spark):
+    rows = [(t, lang) for t, lang in _texts(12, 5) for _ in range(200)]
+    model = language_id.train(spark.createDataFrame(rows, "text string, lang string"), rows=12)
+    assert model.languages == sorted({lang for _, lang in rows})
+
+
+def test_samples_stay_small(spark):
+    rows = spark.range(50_000).selectExpr("id % 25000 AS a", "'x' AS b")
+    assert 1000 <= samples.distinct_sample(rows, 1000).count() <= 1800
+    assert samples.distinct_sample(rows, 30_000).count() == 25_000
+
+
 def test_languages_without_examples(spark):
     docs = spark.createDataFrame([(1, "text", None)], "doc_id long, text string, lang string")
     assert language_id.identify(docs, language_id.train(docs)).first()["lang_pred"] == "und"

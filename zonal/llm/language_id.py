@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonal.llm.samples import distinct_sample
+
 UNKNOWN = "und"
 
 
@@ -159,14 +161,14 @@ class LanguageModel:
 
 def train(examples: DataFrame, text: str = "text", lang: str = "lang", rows: int = 4000, length: int = 64,
           per_text: int = 8) -> LanguageModel:
-    """Fit on at most ``rows`` texts with a language, and ``per_text`` stretches from
-    anywhere in each, all picked by hash."""
+    """Fit on at most ``rows`` different texts with a language, and ``per_text`` stretches
+    from anywhere in each, all picked by hash."""
     body = examples[text]
     spots = [F.pmod(F.xxhash64(body, F.lit(k)), F.greatest(F.length(body) - length + 1, F.lit(1))) for k in range(per_text)]
     known = examples.where(examples[lang].isNotNull() & (F.length(body) > 0)).select(
         F.array(*[body.substr((at + 1).cast("int"), F.lit(length)) for at in spots]).alias("parts"),
         examples[lang].cast("string").alias("lang"))
-    found = known.orderBy(F.xxhash64("parts", "lang")).limit(rows).collect()
+    found = distinct_sample(known, rows).orderBy(F.xxhash64("parts", "lang")).limit(rows).collect()
     sample = [(np.concatenate([stretches(part.encode().lower(), length) for part in r["parts"]]), r["lang"]) for r in found]
     languages = sorted({lang for _, lang in sample})
     network = ByteGru(len(languages))
