@@ -47,6 +47,16 @@ def test_languages_of_unseen_texts(spark):
     assert language_id.keep_languages(docs, model, ["bb"]).count() == sum(r["lang_pred"] == "bb" and r["score"] >= 0.5 for r in found.values())
 
 
+def test_texts_without_a_clear_language_go(spark):
+    model = language_id.train(spark.createDataFrame([*_texts(300, 1)], "text string, lang string"))
+    known = spark.createDataFrame([*_texts(300, 6), ("text", None), ("text", "zz")], "text string, lang string")
+    least = language_id.clear_score(known, model, lost=0.02)
+    mixed = spark.createDataFrame([("the ing er and " * 9 + "schung keitsch ü " * 9,)], "text string")
+    assert language_id.keep_languages(known.where("lang < 'd'"), model, model.languages, least).count() >= 0.95 * 300
+    assert language_id.keep_languages(mixed, model, model.languages, least).count() == 0
+    assert language_id.clear_score(known.where("false"), model) == 0.5
+
+
 def test_copies_do_not_crowd_out_languages(spark):
     rows = [(t, lang) for t, lang in _texts(12, 5) for _ in range(200)]
     model = language_id.train(spark.createDataFrame(rows, "text string, lang string"), rows=12)
