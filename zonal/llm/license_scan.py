@@ -2,8 +2,8 @@
 
 Texts are reduced to lower-case words first, so case, punctuation and line
 breaks never matter.  Few texts mention a license at all; a keyword test keeps
-the others out of the rules, and each rule runs only where its own keyword
-stands.  Where detections nest, the one of higher priority speaks for the place.
+the others out of the rules, and each rule runs only where one of its own
+keywords stands.  Where detections nest, the one of higher priority speaks for the place.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ APART = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: phrases counted wherever their words stand side by side
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
-#: license: (keyword, name as a pattern over space-joined words, versions in use)
+#: license: (keywords, one of which every match holds, name as a pattern over space-joined words, versions in use)
 FAMILIES = {
     "agpl": ("affero", "(?:gnu )?affero general public licen[sc]e", ("1 0", "3 0", "3")),
     "lgpl": ("lesser", "(?:gnu )?lesser general public licen[sc]e", ("2 1", "3 0", "3")),
@@ -37,8 +37,8 @@ FAMILIES = {
     "mpl": ("mozilla", "mozilla public licen[sc]e", ("1 0", "1 1", "2 0")),
     "epl": ("eclipse", "eclipse public licen[sc]e", ("1 0", "2 0")),
     "cpl": ("common", "common public licen[sc]e", ("1 0",)),
-    "cddl": ("cddl", "(?:common development and distribution licen[sc]e|cddl)", ("1 0", "1 1")),
-    "eupl": ("eupl", "(?:european union public licen[sc]e|eupl)", ("1 0", "1 1", "1 2")),
+    "cddl": ("distribution|cddl", "(?:common development and distribution licen[sc]e|cddl)", ("1 0", "1 1")),
+    "eupl": ("union|eupl", "(?:european union public licen[sc]e|eupl)", ("1 0", "1 1", "1 2")),
     "artistic": ("artistic", "artistic licen[sc]e", ("1 0", "2 0")),
     "boost": ("boost", "boost software licen[sc]e", ("1 0",)),
     "unlicense": ("unlicense", "(?:the )?unlicense", ()),
@@ -71,25 +71,44 @@ FORMS = (
     ("{name}(?: version| v)? {v}", 0.8),
     ("{name}", 0.6),
 )
-RULE = "array<struct<priority:int,label:string,keyword:string,pattern:string,score:double>>"
+#: short names that count only in an SPDX identifier; those of other licenses are part of FAMILIES
+SHORT = {
+    "agpl": "agpl", "lgpl": "lgpl", "lgpl-library": "lgpl", "gpl": "gpl", "gfdl": "gfdl", "apache": "apache", "mit": "mit",
+    "bsd": "bsd|0bsd", "isc": "isc", "zlib": "zlib", "mpl": "mpl", "epl": "epl", "cpl": "cpl", "artistic": "artistic",
+    "boost": "bsl", "openssl": "openssl", "php": "php", "python": "python|psf", "postgresql": "postgresql", "ofl": "ofl",
+    "odbl": "odbl",
+}
+#: what stands before a short name: the tag, and up to three other licenses of the same expression
+#: (written out, as look-behinds take no nested repeats)
+OTHER = "[0-9a-z]{1,20} " + "(?:[0-9a-z]{1,20} " * 5 + ")?" * 5 + "(?:or|and|with) "
+TAG = "spdx licen[sc]e identifier " + f"(?:{OTHER})?" * 3
+RULE = "array<struct<priority:int,label:string,keywords:array<string>,pattern:string,score:double>>"
 SPOT = "array<struct<start:int,end:int,priority:int,label:string,score:double>>"
 #: every finding holds one of these, or "cc" and "by" side by side
 HINTS = ("licen", "gpl", "cc0", "cddl", "eupl", "wtfpl", "domain", "reserved", "commons")
 
 
-def signature_rules() -> list[tuple[int, str, str, str, float]]:
-    """(priority, label, keyword, pattern, confidence), best priority first.
+def signature_rules() -> list[tuple[int, str, list[str], str, float]]:
+    """(priority, label, keywords, pattern, confidence), best priority first.
 
     A rule names the license's version where its form has one; longer names come
     before the shorter ones that they contain, as FAMILIES lists them.
     """
     rules = []
+
+    def add(license_name: str, version: str, keywords: str, pattern: str, score: float) -> None:
+        label = license_name + (f"-{version.replace(' ', '.')}" if version else "")
+        rules.append((len(rules), label, keywords.split("|"), f"(?<= )(?:{pattern})(?= )", score))
+
     for form, score in FORMS:
-        for license_name, (keyword, name, versions) in FAMILIES.items():
+        for license_name, (keywords, name, versions) in FAMILIES.items():
             for version in versions if "{v}" in form else ("",):
-                pattern = form.replace("{name}", name).replace("{v}", version)
-                label = license_name + (f"-{version.replace(' ', '.')}" if version else "")
-                rules.append((len(rules), label, keyword, f"(?<= )(?:{pattern})(?= )", score))
+                add(license_name, version, keywords, form.replace("{name}", name).replace("{v}", version), score)
+    for versioned in (True, False):
+        for license_name, short in SHORT.items():
+            for version in FAMILIES[license_name][2] if versioned else ("",):
+                name = f"(?:{short}) {version}".rstrip()
+                add(license_name, version, short, f"{name}(?<={TAG}{name})", 0.9)
     return rules
 
 
@@ -115,15 +134,16 @@ def _phrase(words: Column, text: Column, phrase: str) -> Column:
 
 def _detections(text: Column) -> Column:
     """Rule matches in lower-cased ``text`` that no better-placed match contains."""
-    rules = F.array(*[F.struct(*map(F.lit, r)) for r in signature_rules()]).cast(RULE)
-    keywords = F.array(*[F.lit(k) for k in sorted({keyword for keyword, *_ in FAMILIES.values()})])
+    signatures = signature_rules()
+    rules = F.array(*[F.struct(*map(F.lit, r)) for r in signatures]).cast(RULE)
+    keywords = F.array(*[F.lit(k) for k in sorted({k for _, _, words, *_ in signatures for k in words})])
     all_words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
 
     def matches(words: Column) -> Column:
         present = F.array_intersect(words, keywords)
         line = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
         return F.transform(F.array(F.struct(present.alias("present"), line.alias("line"))), lambda t: F.flatten(F.transform(
-            F.filter(rules, lambda r: F.array_contains(t["present"], r["keyword"])),
+            F.filter(rules, lambda r: F.arrays_overlap(t["present"], r["keywords"])),
             lambda r: F.transform(match_spans(t["line"], r["pattern"]), lambda s: F.struct(
                 s["start"].alias("start"), s["end"].alias("end"), r["priority"].alias("priority"),
                 r["label"].alias("label"), r["score"].alias("score"))))).cast(SPOT))[0]
