@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonal.llm import (
-    anomaly_rules, language_id, license_scan, packing, piece_lattice, quality, secret_scan, simhash, token_counts as tokens, vector_search)
+    anomaly_rules, conversation_trie, language_id, license_scan, packing, piece_lattice, quality, secret_scan, simhash, source_audit,
+    source_mix, token_counts as tokens, vector_search)
 from zonal.session import ship_package
 
 TOKEN_LIMIT = 512
@@ -94,3 +95,18 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
 def _count(kind: str):
     number = secret_scan.KINDS.index(kind)
     return F.size(F.filter("base", lambda s: s["kind"] == number)).cast("long")
+
+
+def shared_openings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every beginning that conversations share, once each conversation of twenty opens with up to three turns of their first."""
+    return conversation_trie.prefix_trie(read(spark, folder, "conversations"), base="conv - conv % 20", head="crc32(cast(conv as string)) % 4")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the wording of every source differs from the others of its language."""
+    return source_audit.audit(read(spark, folder, "documents"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How often every document is taken so that sources weigh 5, 2 and 1 in turn, in one and a half times the words there are."""
+    return source_mix.mix(read(spark, folder, "documents"), weights=(5, 2, 1), share=1.5)
