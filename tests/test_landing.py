@@ -65,7 +65,7 @@ def test_a_stop_between_writing_and_publishing_loses_nothing(spark, folder, tmp_
     first = batch_current(read_estimates(spark, folder))
     upsert_current(spark, table, first)
     late = batch_current(spark.createDataFrame([_estimate("000200", "300", 9, 2)], read_estimates(spark, folder).schema))
-    write_version(late, table)  # the job stops here
+    write_version(late, table, "geoid")  # the job stops here
     assert [r["value"] for r in read_current(spark, table).collect()] == [100.0]
     upsert_current(spark, table, late)
     assert sorted(r["value"] for r in read_current(spark, table).collect()) == [100.0, 300.0]
