@@ -86,6 +86,12 @@ def with_srid(geom: Column | str, srid: int) -> Column:
     return F.when(g.isNotNull(), g.withField("srid", F.lit(srid)))
 
 
+def as_geometry(coords: str, srid: int = 4269) -> Column:
+    """The geometry struct of the parts in ``coords``."""
+    kind = F.when(F.size(coords) > 1, "MultiPolygon").otherwise("Polygon")
+    return F.struct(kind.alias("kind"), F.lit(srid).alias("srid"), F.col(coords).alias("coords"))
+
+
 def ring_signed_area_expr(ring: str) -> str:
     """SQL for the shoelace signed area of a closed ring (positive: counter-clockwise)."""
     return (

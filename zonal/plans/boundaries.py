@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonal.functions.geometry import bbox, has_parts, is_empty, n_vertices, ring_problems, with_srid
+from zonal.functions.geometry import as_geometry, bbox, has_parts, is_empty, n_vertices, ring_problems, with_srid
 from zonal.functions.text import compose_geoid
 from zonal.operators import spatial
+from zonal.operators.borders import outlines
 from zonal.plans.params import DEFAULT, RunParams
 from zonal.session import run_dir, ship_package
 from zonal.sources.shapefile import shapefile_scan, zip_members
@@ -270,3 +271,12 @@ def archived_tracts(spark: SparkSession, folder: str) -> DataFrame:
     """Tract boundaries of the earlier layer, decoded from the landed archives."""
     ship_package(spark)
     return shapefile_scan(read_archives(spark, folder)).dropDuplicates(["GEOID"])
+
+
+def county_outlines(spark: SparkSession, folder: str) -> DataFrame:
+    """Outline of every county: the union of its tracts, with their number, area and perimeter in degrees."""
+    ship_package(spark)
+    county = ["STATEFP", "COUNTYFP"]
+    tracts = read_tracts(spark, folder).where(~is_empty("geometry")).select(*county, "GEOID", "geometry").dropDuplicates(["GEOID"])
+    counts = tracts.groupBy(*county).agg(F.count("*").alias("tracts"))
+    return outlines(tracts, county).join(counts, county).select(*county, "tracts", "area", "perimeter", as_geometry("coords").alias("geometry"))
