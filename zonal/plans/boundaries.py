@@ -9,8 +9,9 @@ from zonal.functions.geometry import as_geometry, bbox, has_parts, is_empty, n_v
 from zonal.functions.text import compose_geoid
 from zonal.operators import spatial
 from zonal.operators.borders import outlines
+from zonal.operators.simplify import simplify
 from zonal.plans.params import DEFAULT, RunParams
-from zonal.session import run_dir, ship_package
+from zonal.session import cut_lineage, run_dir, ship_package
 from zonal.sources.shapefile import shapefile_scan, zip_members
 from zonal.sources.tables import read_tracts, read_zones
 
@@ -280,3 +281,14 @@ def county_outlines(spark: SparkSession, folder: str) -> DataFrame:
     tracts = read_tracts(spark, folder).where(~is_empty("geometry")).select(*county, "GEOID", "geometry").dropDuplicates(["GEOID"])
     counts = tracts.groupBy(*county).agg(F.count("*").alias("tracts"))
     return outlines(tracts, county).join(counts, county).select(*county, "tracts", "area", "perimeter", as_geometry("coords").alias("geometry"))
+
+
+def simplified_tract_map(spark: SparkSession, folder: str, tolerance: float = 0.00005) -> DataFrame:
+    """Both tract layers with as few vertices as their borders need; neighbours keep a common border."""
+    ship_package(spark)
+    current = read_tracts(spark, folder).select(F.lit("current").alias("layer"), "GEOID", "geometry")
+    earlier = archived_tracts(spark, folder).select(F.lit("earlier").alias("layer"), "GEOID", "geometry")
+    tracts = cut_lineage(current.unionByName(earlier).where(~is_empty("geometry")).dropDuplicates(["layer", "GEOID"]))
+    lighter = simplify(tracts, ["layer", "GEOID"], ["layer"], tolerance).withColumn("lighter", as_geometry("coords"))
+    return tracts.join(lighter, ["layer", "GEOID"]).select(
+        "layer", "GEOID", n_vertices("geometry").alias("vertices_before"), n_vertices("lighter").alias("vertices"), F.col("lighter").alias("geometry"))
