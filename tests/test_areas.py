@@ -35,6 +35,16 @@ def test_apportioned_rent_weighs_by_shared_area(spark, tmp_path):
     assert got["A", 2009] == pytest.approx((50 * CPI[2025] / CPI[2009], 0.5))
 
 
+def test_weighted_median_follows_area(spark, tmp_path):
+    strips = {"17031000100": (0, 3, "100"), "17031000200": (3, 5, "200"), "17031000300": (5, 9, "900")}
+    folder = write_tables(
+        spark, str(tmp_path), price_index=list(CPI.items()), survey_estimates=[_estimate(g, text) for g, (_, _, text) in strips.items()],
+        tract_boundaries=[tract_row(g, box(low, 0, high, 1)) for g, (low, high, _) in strips.items()],
+        zone_boundaries=[("A", "all", box(0, 0, 9, 1)), ("B", "halves", box(2, 0, 4, 1)), ("C", "mostly the last", box(4, 0, 9, 1))])
+    got = {r["nta_code"]: r["rent"] for r in areas.area_weighted_zone_median(spark, folder).collect()}
+    assert got == pytest.approx({"A": 200, "B": 150, "C": 900})
+
+
 def test_earlier_code_needs_more_than_half(spark):
     schema = "GEOID string, geometry struct<kind:string,srid:int,coords:array<array<array<array<double>>>>>"
     new = spark.createDataFrame([("whole", box(0, 0, 1, 1)), ("split", box(2, 0, 4, 1)), ("lost", None)], schema)

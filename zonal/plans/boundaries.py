@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonal.functions.crs import forward_xy, to_state_plane
 from zonal.functions.geometry import as_geometry, bbox, has_parts, is_empty, n_vertices, ring_problems, with_srid
 from zonal.functions.text import compose_geoid
 from zonal.operators import spatial
 from zonal.operators.borders import outlines
+from zonal.operators.nearest import nearest
 from zonal.operators.simplify import simplify
 from zonal.plans.params import DEFAULT, RunParams
 from zonal.session import cut_lineage, run_dir, ship_package
@@ -209,8 +211,6 @@ def boundary_quality(spark: SparkSession, folder: str, quarantine: str | None =
 
 def reproject_forward(spark: SparkSession, folder: str) -> DataFrame:
     """Every tract boundary in state-plane feet (EPSG:2263)."""
-    from zonal.functions.crs import to_state_plane
-
     return read_tracts(spark, folder).select("GEOID", to_state_plane("geometry").alias("geometry"))
 
 
@@ -292,3 +292,16 @@ def simplified_tract_map(spark: SparkSession, folder: str, tolerance: float = 0.
     lighter = simplify(tracts, ["layer", "GEOID"], ["layer"], tolerance).withColumn("lighter", as_geometry("coords"))
     return tracts.join(lighter, ["layer", "GEOID"]).select(
         "layer", "GEOID", n_vertices("geometry").alias("vertices_before"), n_vertices("lighter").alias("vertices"), F.col("lighter").alias("geometry"))
+
+
+def nearest_zone(spark: SparkSession, folder: str, tie: float = 0.01) -> DataFrame:
+    """The nearest zone of every tract that lies in none, by the tract's published point, in US survey feet.
+
+    Zones at most ``tie`` feet farther than the nearest have a row each."""
+    ship_package(spark)
+    tracts, zones = read_tracts(spark, folder), read_zones(spark, folder)
+    lost = _interior_points(tracts).join(spatial.within_matches(tracts, zones), "GEOID", "left_anti")
+    x, y = forward_xy(F.col("x"), F.col("y"))
+    points = lost.select("GEOID", x.alias("x"), y.alias("y"))
+    projected = cut_lineage(zones.where(~is_empty("geometry")).dropDuplicates(ZONE).select(*ZONE, to_state_plane("geometry").alias("geometry")))
+    return nearest(points, projected, "GEOID", ZONE, tie)
