@@ -11,6 +11,7 @@ from zonal.functions.text import compose_geoid
 from zonal.operators import spatial
 from zonal.operators.borders import outlines
 from zonal.operators.nearest import nearest
+from zonal.operators.repair import repair
 from zonal.operators.simplify import simplify
 from zonal.plans.params import DEFAULT, RunParams
 from zonal.session import cut_lineage, run_dir, ship_package
@@ -305,3 +306,10 @@ def nearest_zone(spark: SparkSession, folder: str, tie: float = 0.01) -> DataFra
     points = lost.select("GEOID", x.alias("x"), y.alias("y"))
     projected = cut_lineage(zones.where(~is_empty("geometry")).dropDuplicates(ZONE).select(*ZONE, to_state_plane("geometry").alias("geometry")))
     return nearest(points, projected, "GEOID", ZONE, tie)
+
+
+def repaired_layer(spark: SparkSession, tracts: DataFrame) -> DataFrame:
+    """Every tract of a layer with its true shape, whether it was faulty, and its area in square degrees."""
+    ship_package(spark)
+    present = tracts.where(~is_empty("geometry")).dropDuplicates(["GEOID"])
+    return repair(present, ["GEOID"]).select("GEOID", "faulty", "area", as_geometry("coords").alias("geometry"))
