@@ -13,6 +13,7 @@ from zonal.functions.text import (
     is_no_estimate,
     parse_estimate,
 )
+from zonal.operators.breaks import series_breaks
 from zonal.operators.estimates import CURRENT_COLUMNS, current_estimates
 from zonal.operators.panel import pivot_years
 from zonal.operators.prices import (
@@ -24,7 +25,7 @@ from zonal.operators.prices import (
     validate_price_index,
 )
 from zonal.plans.params import DEFAULT, RunParams
-from zonal.session import cut_lineage
+from zonal.session import cut_lineage, ship_package
 from zonal.sources.tables import read_estimates, read_price_index
 
 
@@ -279,3 +280,11 @@ def impute_missing_estimates(spark: SparkSession, folder: str, params: RunParams
         F.coalesce("_t", "_s").alias("imputed"),
         F.when(F.col("_m").isNotNull(), F.col("_m")).when(F.col("_s").isNotNull(), F.lit("neighbours")).alias("method"),
     )
+
+
+def rent_breaks(spark: SparkSession, folder: str, params: RunParams = DEFAULT) -> DataFrame:
+    """Years in which a tract's rent in base-year prices suddenly leaves its line, and by how much."""
+    ship_package(spark)
+    usable = current_estimates(read_estimates(spark, folder), params.years).where("value > 0")
+    priced = attach_factor(usable, _factors(spark, folder, params)).select("geoid", "year", F.log(rebase("value")).alias("value"))
+    return series_breaks(priced, "geoid")
