@@ -69,8 +69,10 @@ def test_best_fit_keeps_every_capacity():
 def test_piece_ids_equal_the_library_and_decode_back(spark, docs):
     library = sentencepiece.SentencePieceProcessor(model_file=_file("piece_bpe_32k.model"))
     pieces = piece_lattice.piece_table(spark, _file("piece_bpe_32k.model"))
-    some = docs.where("length(coalesce(text, '')) < 1000")
-    encoded = piece_lattice.encode(some, pieces)
-    got = {r["doc_id"]: r["ids"] for r in encoded.collect()}
-    assert got == {i: library.encode(t or "") for i, t in enumerate(TEXTS) if len(t or "") < 1000}
-    assert {r["doc_id"]: r["text"] for r in piece_lattice.decode(encoded, pieces).collect()} == {i: TEXTS[i] or "" for i in got}
+    unbroken = "".join(chr(0x4E00 + i * 37 % 20000) for i in range(20_000))
+    some = docs.where("length(coalesce(text, '')) < 1000").select("doc_id", "text")
+    rows = some.union(some.limit(5)).union(spark.createDataFrame([(None, "no id"), (None, "no id"), (900, unbroken)], some.schema))
+    encoded = piece_lattice.encode(rows, pieces)
+    got = encoded.join(piece_lattice.decode(encoded, pieces), "row").select("doc_id", "ids", "text").collect()
+    want = [(r["doc_id"], library.encode(r["text"] or ""), r["text"] or "") for r in rows.collect()]
+    assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)

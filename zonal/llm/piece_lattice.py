@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding as joins with the piece table.
 
-Every distinct word is taken apart once: its substrings up to the longest piece
-are joined with the piece table, the matches are gathered as the word's lattice,
+Words are cut where no piece could span, and every distinct segment is taken apart once: its substrings up to the longest piece
+are joined with the piece table, the matches are gathered as the segment's lattice,
 and a fold over the lattice picks the pieces.  For a unigram model the fold keeps
 the best-scoring path; for a byte-pair model it applies the best-scoring merge
 until none is left, as such a model's scores order merges and do not add up.
@@ -13,6 +13,8 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonal.llm.stored import stored
+
 BLANK = "▁"
 EDGE = "array<struct<rank:int,start:int,end:int,id:int>>"
 
@@ -53,17 +55,22 @@ def merged(edges: Column, length: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), length), F.sequence(F.lit(0), length), step)
 
 
+def numbered_apart(texts: DataFrame, name: str) -> DataFrame:
+    """(``n``, ``name``): distinct texts with a number, so that rows about their parts need not carry them."""
+    return stored(texts.distinct().toDF(name).withColumn("n", F.monotonically_increasing_id()), name)
+
+
 def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
-    """(``word``, ``ids``) for every row of ``words``, which must be distinct."""
+    """(``word``, ``ids``) for every row of ``words``, which has a number ``n`` for each distinct ``word``."""
     table = pieces.where("piece is not null")
     longest = table.agg(F.max(F.length("piece"))).first()[0]
     size = F.length("word")
-    spots = words.select("word", F.explode(F.sequence(F.lit(0), size - 1)).alias("start")).select(
-        "word", "start", F.explode(F.sequence(F.col("start") + 1, F.least(size, F.col("start") + longest))).alias("end"))
-    spots = spots.withColumn("piece", F.substring("word", F.col("start") + 1, F.col("end") - F.col("start")))
+    spots = words.select("n", F.explode(F.flatten(F.transform(F.sequence(F.lit(0), size - 1), lambda i: F.transform(
+        F.sequence(i + 1, F.least(size, i + longest)), lambda j: F.struct(i.alias("start"), j.alias("end"), F.substring("word", i + 1, j - i).alias("piece")))))).alias("s"))
     # the piece table is a vocabulary: it has a fixed size
-    edges = spots.join(F.broadcast(table), "piece", "left").groupBy("word").agg(
-        F.array_sort(F.collect_list(F.when(F.col("id").isNotNull(), F.struct("rank", "start", "end", "id")))).cast(EDGE).alias("edges"))
+    found = spots.select("n", "s.*").join(F.broadcast(table), "piece").groupBy("n").agg(
+        F.array_sort(F.collect_list(F.struct("rank", "start", "end", "id"))).cast(EDGE).alias("edges"))
+    edges = words.join(found, "n", "left").select("word", F.coalesce("edges", F.array().cast(EDGE)).alias("edges"))
     cuts = edges.select("word", "edges", merged(F.filter("edges", lambda e: e["end"] > e["start"] + 1), size).alias("cuts"))
     first_byte = pieces.where("byte = 0").select("id").first()[0]
 
@@ -78,22 +85,45 @@ def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
         c, F.element_at("cuts", i + 2)))).alias("ids"))
 
 
+def segments_of(words: DataFrame, pieces: DataFrame) -> DataFrame:
+    """(``n``, ``word``, ``segments``): numbered words cut between characters that no piece holds side by side.
+
+    Nothing merges across such a cut.  Texts without blanks are one word each, and in many
+    scripts fall into short segments."""
+    def pairs(text: str) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.length(text) - 1), lambda i: F.substring(text, i, F.lit(2)))
+
+    side_by_side = pieces.where("length(piece) > 1").select(F.explode(pairs("piece")).alias("pair")).distinct()
+    spots = words.where("length(word) > 1").select("n", F.posexplode(pairs("word")).alias("at", "pair"))
+    # pairs of a vocabulary: of a fixed size
+    cuts = spots.join(F.broadcast(side_by_side), "pair", "left_anti").groupBy("n").agg(F.array_sort(F.collect_list(F.col("at") + 1)).alias("cuts"))
+    whole = words.join(cuts, "n", "left").withColumn("cuts", F.coalesce("cuts", F.array().cast("array<int>")))
+    starts = F.concat(F.array(F.lit(0)), "cuts")
+    ends = F.concat("cuts", F.array(F.length("word")))
+    return whole.select("n", "word", F.zip_with(starts, ends, lambda i, j: F.substring("word", i + 1, j - i)).alias("segments"))
+
+
+def _in_order(rows: DataFrame, key: str) -> DataFrame:
+    """(``key``, ``ids``): the ids of all parts with the same key, by ``pos``."""
+    return rows.groupBy(key).agg(F.flatten(F.array_sort(F.collect_list(F.struct("pos", "ids")))["ids"]).alias("ids"))
+
+
 def encode(docs: DataFrame, pieces: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(``key``, ``ids``): the ids of every text, without begin or end marks.
+    """(``key``, ``row``, ``ids``) for every row: the ids of its text, without begin or end marks.
 
-    ``key`` must be unique.  Null and empty texts have no ids.
+    Null and empty texts have no ids.  Rows may repeat a ``key`` or have none; ``row`` tells them apart.
     """
-    rows = docs.select(docs[key].alias(key), words_of(F.coalesce(docs[text], F.lit(""))).alias("words"))
-    spread = rows.select(key, F.posexplode("words").alias("pos", "word"))
-    known = encode_words(spread.select("word").distinct(), pieces)
-    found = spread.join(known, "word").groupBy(key).agg(F.array_sort(F.collect_list(F.struct("pos", "ids"))).alias("parts"))
-    filled = found.select(F.col(key).alias("_key"), F.flatten(F.col("parts.ids")).alias("ids"))
-    keys = docs.select(docs[key].alias(key))
-    return keys.join(filled, keys[key].eqNullSafe(filled["_key"]), "left").select(
-        key, F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), docs[key].alias(key), words_of(F.coalesce(docs[text], F.lit(""))).alias("words")), "words")
+    spread = rows.select("row", F.posexplode("words").alias("pos", "word"))
+    segments = stored(segments_of(numbered_apart(spread.select("word"), "word"), pieces), "segments")
+    parts = segments.select("n", F.posexplode("segments").alias("pos", "segment"))
+    known = encode_words(numbered_apart(parts.select("segment"), "word"), pieces).withColumnRenamed("word", "segment")
+    of_words = segments.select("n", "word").join(_in_order(parts.join(known, "segment"), "n"), "n")
+    found = _in_order(spread.join(of_words, "word"), "row")
+    return rows.select(key, "row").join(found, "row", "left").select(key, "row", F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
 
 
-def decode(encoded: DataFrame, pieces: DataFrame, key: str = "doc_id") -> DataFrame:
+def decode(encoded: DataFrame, pieces: DataFrame, key: str = "row") -> DataFrame:
     """(``key``, ``text``) from ids: pieces side by side, byte pieces read as UTF-8; ``key`` must be unique."""
     shown = pieces.select("id", F.coalesce(F.hex(F.encode("piece", "UTF-8")), F.lpad(F.hex("byte"), 2, "0")).alias("code"))
     spread = encoded.select(key, F.posexplode_outer("ids").alias("pos", "id")).join(F.broadcast(shown), "id", "left")
