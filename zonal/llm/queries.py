@@ -54,7 +54,9 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of every document and whether the anomaly rules keep it."""
-    return anomaly_rules.judge(read(spark, folder, "documents"), read(spark, folder, "labels"))
+    judged = anomaly_rules.judge(read(spark, folder, "documents"), read(spark, folder, "labels"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *[c for c in judged.columns if c not in first])
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
