@@ -53,14 +53,6 @@ def bbox(geom: Column | str) -> Column:
     )
 
 
-def geojson_geometry(geom: Column | str) -> Column:
-    """GeoJSON geometry text ``{"type": kind, "coordinates": coords}``; null
-    for null geometry.  Coordinates are written as stored."""
-    g = _c(geom)
-    body = F.to_json(F.struct(g.getField("kind").alias("type"), g.getField("coords").alias("coordinates")))
-    return F.when(g.isNull(), F.lit(None).cast("string")).otherwise(body)
-
-
 def standard_geojson(geom: Column | str) -> Column:
     """GeoJSON text that map tools read: a Polygon's coordinates are its rings,
     a MultiPolygon's its parts; null for null geometry."""
@@ -71,15 +63,6 @@ def standard_geojson(geom: Column | str) -> Column:
     return F.concat(F.lit('{"type":"'), g.getField("kind"), F.lit('","coordinates":'), coordinates, F.lit("}"))
 
 
-def geojson_geometry_struct(geom: Column | str) -> Column:
-    """The same geometry as a struct for embedding in a feature; null stays null."""
-    g = _c(geom)
-    return F.when(
-        g.isNotNull(),
-        F.struct(g.getField("kind").alias("type"), g.getField("coords").alias("coordinates")),
-    )
-
-
 def with_srid(geom: Column | str, srid: int) -> Column:
     """Declare the coordinate system; moves no coordinates."""
     g = _c(geom)

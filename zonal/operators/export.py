@@ -7,27 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonal.functions.geometry import geojson_geometry_struct, standard_geojson
+from zonal.functions.geometry import standard_geojson
 
 # Keep null properties in the written JSON instead of dropping the key.
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 
-def feature(properties: Sequence[str], geom: str = "geometry") -> Column:
+def standard_feature(properties: Sequence[str], geom: str = "geometry") -> Column:
     """JSON text of a GeoJSON Feature with the given property columns; null
     properties and null geometry are written as JSON null."""
-    return F.to_json(
-        F.struct(
-            F.lit("Feature").alias("type"),
-            F.struct(*[F.col(p) for p in properties]).alias("properties"),
-            geojson_geometry_struct(geom).alias("geometry"),
-        ),
-        JSON_OPTIONS,
-    )
-
-
-def standard_feature(properties: Sequence[str], geom: str = "geometry") -> Column:
-    """As :func:`feature`, with coordinates nested as GeoJSON readers expect."""
     shown = F.to_json(F.struct(*[F.col(p) for p in properties]), JSON_OPTIONS)
     return F.concat(F.lit('{"type":"Feature","properties":'), shown, F.lit(',"geometry":'),
                     F.coalesce(standard_geojson(geom), F.lit("null")), F.lit("}"))

@@ -242,10 +242,10 @@ def county_feature_collections(spark: SparkSession, folder: str, output: str | N
 
     A collection is a single JSON document, so each county's features meet
     in one task; counties are bounded in size by census design."""
-    from zonal.operators.export import collections, feature
+    from zonal.operators.export import collections, standard_feature
 
     tracts = read_tracts(spark, folder).dropDuplicates(["GEOID"])
-    feats = tracts.select("STATEFP", "COUNTYFP", feature(["GEOID", "NAME"]).alias("feature"))
+    feats = tracts.select("STATEFP", "COUNTYFP", standard_feature(["GEOID", "NAME"]).alias("feature"))
     coll = collections(feats, ["STATEFP", "COUNTYFP"])
     target = output or run_dir(spark, "county_collections")
     # the table keeps codes as text columns; only the files are laid out per county

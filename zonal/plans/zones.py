@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonal.functions.crs import to_degrees
-from zonal.functions.geometry import geojson_geometry, is_empty, standard_geojson
+from zonal.functions.geometry import is_empty, standard_geojson
 from zonal.operators import rollup, spatial
 from zonal.operators.estimates import current_estimates
 from zonal.operators.export import standard_feature, write_lines
@@ -138,7 +138,7 @@ def zone_price_map_run(
 
 def _map_rows(run: MapRun) -> DataFrame:
     rent_cols = [c for c in run.features.columns if c.startswith("rent_")]
-    return run.features.select(*ZONE, *rent_cols, geojson_geometry("geometry").alias("geometry"))
+    return run.features.select(*ZONE, *rent_cols, standard_geojson("geometry").alias("geometry"))
 
 
 def zone_price_map(spark: SparkSession, folder: str, params: RunParams = DEFAULT) -> DataFrame:
