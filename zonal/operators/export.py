@@ -22,8 +22,8 @@ def standard_feature(properties: Sequence[str], geom: str = "geometry") -> Colum
 
 
 def write_lines(df: DataFrame, column: str, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write one text line per row (line-delimited GeoJSON)."""
-    w = df.select(*partition_by, column).write.mode("overwrite")
+    """Write one text line per row (line-delimited GeoJSON) to ``path``, which must not exist."""
+    w = df.select(*partition_by, column).write
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.text(path)

@@ -205,8 +205,8 @@ def boundary_quality(spark: SparkSession, folder: str, quarantine: str | None =
     target = quarantine or run_dir(spark, "boundary_quarantine")
     bad_t = tracts.join(report.where("layer = 'tract'").select(F.col("id").alias("GEOID"), "problems"), "GEOID", "left_semi")
     bad_z = zones.join(report.where("layer = 'zone'").select(F.col("id").alias("nta_code")), "nta_code", "left_semi")
-    bad_t.write.mode("overwrite").parquet(f"{target}/tract")
-    bad_z.write.mode("overwrite").parquet(f"{target}/zone")
+    bad_t.write.parquet(f"{target}/tract")
+    bad_z.write.parquet(f"{target}/zone")
     return report
 
 
@@ -230,7 +230,7 @@ def tract_features(spark: SparkSession, folder: str, output: str | None = None)
 
     tracts = read_tracts(spark, folder).dropDuplicates(["GEOID"])
     out = tracts.select("GEOID", standard_feature(["GEOID", "NAME", "ALAND", "AWATER"]).alias("feature"))
-    target = output or run_dir(spark, "tract_features")
+    target = f"{output or run_dir(spark, 'tract_features')}/features"
     write_lines(out, "feature", target)
     return spark.read.text(target).select(
         F.get_json_object("value", "$.properties.GEOID").alias("GEOID"), F.col("value").alias("feature")
@@ -249,13 +249,11 @@ def county_feature_collections(spark: SparkSession, folder: str, output: str | N
     coll = collections(feats, ["STATEFP", "COUNTYFP"])
     target = output or run_dir(spark, "county_collections")
     # the table keeps codes as text columns; only the files are laid out per county
-    coll.write.mode("overwrite").parquet(f"{target}/table")
+    coll.write.parquet(f"{target}/table")
     written = spark.read.schema("STATEFP string, COUNTYFP string, features bigint, collection string").parquet(
         f"{target}/table"
     )
-    written.select("STATEFP", "COUNTYFP", "collection").repartition("STATEFP", "COUNTYFP").write.mode(
-        "overwrite"
-    ).partitionBy("STATEFP", "COUNTYFP").text(f"{target}/geojson")
+    written.select("STATEFP", "COUNTYFP", "collection").repartition("STATEFP", "COUNTYFP").write.partitionBy("STATEFP", "COUNTYFP").text(f"{target}/geojson")
     return written.select("STATEFP", "COUNTYFP", F.col("features").cast("long").alias("features"), "collection")
 
 

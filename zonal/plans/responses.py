@@ -90,8 +90,8 @@ def load_observations(
     resp = R.scoped(read_responses(spark, folder), params.years, params.state)
     obs = R.observations(resp, params.counties, params.null_values)
     target = output or run_dir(spark, "observations")
-    obs.write.mode("overwrite").partitionBy("year").parquet(f"{target}/observations")
-    R.rejects(resp).write.mode("overwrite").parquet(f"{target}/rejects")
+    obs.write.partitionBy("year").parquet(f"{target}/observations")
+    R.rejects(resp).write.parquet(f"{target}/rejects")
     written = spark.read.schema(OBSERVATIONS).parquet(f"{target}/observations")
     return written.select("geoid", "year", "B25064_001E")
 

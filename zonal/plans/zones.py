@@ -108,15 +108,15 @@ def zone_price_map_run(
 
     resp = R.scoped(read_responses(spark, folder), params.years, None if all_states else params.state)
     obs = R.observations(resp, None if all_states else params.counties, params.null_values)
-    obs.write.mode("overwrite").partitionBy("year").parquet(f"{out}/observations")
+    obs.write.partitionBy("year").parquet(f"{out}/observations")
     rej = R.rejects(resp)
-    rej.write.mode("overwrite").parquet(f"{out}/rejects")
+    rej.write.parquet(f"{out}/rejects")
     observations = spark.read.schema(OBSERVATIONS).parquet(f"{out}/observations").select("geoid", "year", "B25064_001E")
     rejects = spark.read.schema(REJECTS).parquet(f"{out}/rejects")
 
     units = read_tracts(spark, folder).select("GEOID", "geometry") if all_states else load_units(spark, folder, params)
     zone_table = read_zones(spark, folder) if zones is None else zones.withColumn("geometry", to_degrees("geometry"))
-    spatial.spatial_join_within(units, zone_table, slack=slack).write.mode("overwrite").parquet(f"{out}/crosswalk")
+    spatial.spatial_join_within(units, zone_table, slack=slack).write.parquet(f"{out}/crosswalk")
     crosswalk = spark.read.schema(CROSSWALK).parquet(f"{out}/crosswalk")
 
     named = crosswalk.where(F.col("nta_code").isNotNull() & F.col("nta_name").isNotNull())
@@ -132,7 +132,7 @@ def zone_price_map_run(
     )
     write_lines(features.select(standard_feature(ZONE + rent_cols).alias("feature")), "feature", f"{out}/features")
     run = MapRun(observations, rejects, units, zone_table, crosswalk, zone_years, adjusted, wide, features, out)
-    run.stage_counts().write.mode("overwrite").parquet(f"{out}/stage_counts")
+    run.stage_counts().write.parquet(f"{out}/stage_counts")
     return run
 
 
@@ -229,7 +229,7 @@ def identity_zone_price_map(spark: SparkSession, folder: str, params: RunParams
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
-    report.write.mode("overwrite").parquet(f"{out}/stage_counts")
+    report.write.parquet(f"{out}/stage_counts")
     return features.select(*ZONE, *rent_cols)
 
 
@@ -312,7 +312,7 @@ def delivered_zone_price_map(spark: SparkSession, folder: str, layer: DataFrame,
     wide = rollup.zone_wide(zone_base_medians(spark, folder, params, crosswalk), "median_base", years=params.year_list, rounded=True)
     features = cut_lineage(rollup.attach_to_zones(layer, wide))
     rents = [c for c in wide.columns if c.startswith("rent_")]
-    write_lines(features.select(standard_feature(ZONE + rents).alias("feature")), "feature", run_dir(spark, "delivered_zone_price_map"))
+    write_lines(features.select(standard_feature(ZONE + rents).alias("feature")), "feature", f"{run_dir(spark, 'delivered_zone_price_map')}/features")
     return features.select(*ZONE, *rents, standard_geojson("geometry").alias("geometry"))
 
 
