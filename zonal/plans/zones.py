@@ -13,6 +13,7 @@ from zonal.functions.geometry import is_empty, standard_geojson
 from zonal.operators import rollup, spatial
 from zonal.operators.estimates import current_estimates
 from zonal.operators.export import standard_feature, write_lines
+from zonal.operators.history import runs, value_changes, zone_medians_by_day
 from zonal.operators.prices import price_factors, round_half_even, validate_price_index
 from zonal.plans.boundaries import load_units
 from zonal.plans.params import DEFAULT, RunParams
@@ -299,6 +300,24 @@ def estimates_zone_price_map(
     return rollup.attach_to_zones(zones, wide)
 
 
+def zone_rent_history(
+    spark: SparkSession,
+    folder: str,
+    params: RunParams = DEFAULT,
+    crosswalk: DataFrame | None = None,
+) -> DataFrame:
+    """Every rent that the constant-price zone map would have shown on a past day, with its first and last day.
+
+    Boundaries and price index are today's on all days; only the landed estimates differ."""
+    ship_package(spark)
+    index = read_price_index(spark, folder)
+    validate_price_index(index, params.base_year, params.year_list)
+    changes = value_changes(read_estimates(spark, folder).where(F.col("year").between(*params.years)))
+    medians = zone_medians_by_day(changes, estimate_crosswalk(spark, folder, crosswalk=crosswalk))
+    priced = rollup.restate(medians, price_factors(index, params.base_year, params.year_list), "median", "rent")
+    return runs(priced.withColumn("rent", round_half_even("rent")), [*ZONE, "year"], "rent")
+
+
 def delivered_zone_price_map(spark: SparkSession, folder: str, layer: DataFrame, params: RunParams = DEFAULT,
                              slack: float = 0.001) -> DataFrame:
     """Constant-price zone map for a zone layer in any known coordinate system.
