@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonal.llm.samples import distinct_sample
+
 METADATA = ("source", "lang", "n_chars")
 BUCKETS = 64
 
@@ -91,12 +93,11 @@ class CoTrained:
             rounds: int = 3, precision: float = 0.99, lost: float = 0.005) -> CoTrained:
         """``y`` is 1 for good and 0 for bad rows; every third row calibrates and does not train."""
         held = np.arange(len(y)) % 3 == 0
-        extra = [(np.zeros(0, int), np.zeros(0, int))] * 2
+        models = [Logistic.fit(v[~held], y[~held]) for v in views]
         for _ in range(rounds):
-            models = [Logistic.fit(np.r_[v[~held], p[rows]], np.r_[y[~held], named])
-                      for v, p, (rows, named) in zip(views, pools, extra)]
             given = [_sure(m.logit(v[held]), y[held], m.logit(p), precision) for m, v, p in zip(models, views, pools)]
-            extra = given[::-1]
+            models = [Logistic.fit(np.r_[v[~held], p[rows]], np.r_[y[~held], named])
+                      for v, p, (rows, named) in zip(views, pools, given[::-1])]
         pair = np.column_stack([m.logit(v[held]) for m, v in zip(models, views)])
         both = Logistic.fit(pair, y[held])
         score = both.logit(pair)
@@ -119,7 +120,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int
     """
     known = labels.where(labels[label].isNotNull()).groupBy("doc_id").agg(F.min(label).cast("int").alias("_y"))
     ids = docs.select("doc_id").where("doc_id is not null")
-    picked = [side.orderBy(F.xxhash64("doc_id")).limit(rows) for side in (
+    picked = [distinct_sample(side, rows).orderBy(F.xxhash64("doc_id")).limit(rows) for side in (
         ids.join(known, "doc_id"), ids.join(known, "doc_id", "left_anti").withColumn("_y", F.lit(-1)))]
     chosen = F.broadcast(picked[0].union(picked[1]).distinct())  # 2 * rows rows at most
 
