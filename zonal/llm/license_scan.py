@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonal.llm.license_sentences import SENTENCES, keyword
 from zonal.llm.spans import match_spans
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -85,14 +86,16 @@ TAG = "spdx licen[sc]e identifier " + f"(?:{OTHER})?" * 3
 RULE = "array<struct<priority:int,label:string,keywords:array<string>,pattern:string,score:double>>"
 SPOT = "array<struct<start:int,end:int,priority:int,label:string,score:double>>"
 #: every finding holds one of these, or "cc" and "by" side by side
-HINTS = ("licen", "gpl", "cc0", "cddl", "eupl", "wtfpl", "domain", "reserved", "commons")
+HINTS = ("licen", "gpl", "cc0", "cddl", "eupl", "wtfpl", "domain", "reserved", "commons",
+         "software", "copyright", "permission", "distribut", "derivative", "reproduced", "unauthorized", "functionality", "retain")
 
 
 def signature_rules() -> list[tuple[int, str, list[str], str, float]]:
     """(priority, label, keywords, pattern, confidence), best priority first.
 
     A rule names the license's version where its form has one; longer names come
-    before the shorter ones that they contain, as FAMILIES lists them.
+    before the shorter ones that they contain, as FAMILIES lists them.  Sentences of
+    license texts come last: names inside them keep their own labels.
     """
     rules = []
 
@@ -109,6 +112,9 @@ def signature_rules() -> list[tuple[int, str, list[str], str, float]]:
             for version in FAMILIES[license_name][2] if versioned else ("",):
                 name = f"(?:{short}) {version}".rstrip()
                 add(license_name, version, short, f"{name}(?<={TAG}{name})", 0.9)
+    for license_name, sentences in SENTENCES.items():
+        for sentence in sentences:
+            add(license_name, "", keyword(sentence), sentence, 0.95)
     return rules
 
 
