@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonal.operators.containment import all_rings, edges_of, locate
-from zonal.operators.spatial import compare, prepare, with_shapes
+from zonal.operators.spatial import compare, prepare
 from zonal.session import cut_lineage
 
 
@@ -47,7 +47,7 @@ def nearest(points: DataFrame, shapes: DataFrame, point_id: str, shape_ids: Sequ
         off = F.hypot(F.greatest(F.col("xmin") - F.col("x"), F.col("x") - F.col("xmax"), F.lit(0.0)),
                       F.greatest(F.col("ymin") - F.col("y"), F.col("y") - F.col("ymax"), F.lit(0.0)))
         near = around.join(held, ["cx", "cy"]).where(off <= side).select(point_id, "x", "y", *shape_ids).distinct()
-        measured = compare(with_shapes(near, shapes, shape_ids, "coords"), [point_id, *shape_ids], ["x", "y"], "coords", "distance double", point_distance)
+        measured = compare(near, [point_id, *shape_ids], ["x", "y"], shapes, shape_ids, "distance double", point_distance)
         measured = cut_lineage(measured)
         least = measured.groupBy(point_id).agg(F.min("distance").alias("least")).where(F.col("least") + tie <= side)
         done = measured.join(least, point_id).where(F.col("distance") <= F.col("least") + tie).drop("least")
