@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from builders import box, tract_row, write_tables
 
@@ -78,3 +79,33 @@ def test_outlines_of_the_landed_layer(spark, small):
     assert set(got) == set(tracts)
     for county, shapes in tracts.items():
         _check(spark, got[county], list(shapes.values()))
+
+
+def _side_with_points(a, b, n):
+    return [[a[0] + (b[0] - a[0]) * k / n, a[1] + (b[1] - a[1]) * k / n] for k in range(n)]
+
+
+def test_points_on_straight_borders_take_no_part_in_joins(spark):
+    """Made-up squares side by side, each with its own number of points to a side: only corners are sent around."""
+    from zonal.operators.borders import _settled
+
+    rows = []
+    for i in range(3):
+        corners = [(i, 0), (i + 1, 0), (i + 1, 1), (i, 1), (i, 0)]
+        ring = [p for a, b in zip(corners, corners[1:]) for p in _side_with_points(a, b, 50 + i)]
+        rows.append((str(i), ("Polygon", 4269, [[ring + ring[:1]]])))
+    layer = spark.createDataFrame(rows, "id string, geometry struct<kind:string,srid:int,coords:array<array<array<array<double>>>>>")
+    found = _settled(layer, "id", [], 16.0, "geometry").collect()
+    assert sorted((*r["pair"], r["long"]) for r in found if r["pair"]) == [("0", "1", 1.0), ("1", "2", 1.0)]
+    assert sum(r["pair"] is None for r in found) == 8
+
+
+def test_a_long_bend_keeps_its_points():
+    from zonal.operators.rings import straightened
+
+    turn = np.linspace(0, 2 * np.pi, 200_001)
+    ring = np.column_stack([np.cos(turn), np.sin(turn)])
+    ring[-1] = ring[0]
+    assert len(straightened(ring, 2.5e-10)) == len(ring)
+    square = np.array([[0, 0], [0.5, 0], [1, 0], [1, 1], [0, 1], [0, 0.3], [0, 0]])
+    assert straightened(square, 2.5e-10).tolist() == [[0, 0], [1, 0], [1, 1], [0, 1], [0, 0]]

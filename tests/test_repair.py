@@ -101,7 +101,7 @@ def test_without_rings(spark):
 
 
 def test_shapes_are_repaired_where_they_are_read(spark, capsys):
-    """A layer's edges are many times its shapes; sending them around filled disks and the driver."""
+    """A layer has many times more edges than shapes, so edges are not sent around."""
     layer = spark.createDataFrame([("box", box(0, 0, 1, 1))], SCHEMA)
     repair(layer, ["id"]).explain()
     plan = capsys.readouterr().out
