@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -57,6 +58,19 @@ def test_texts_without_a_clear_language_go(spark):
     assert language_id.clear_score(known.where("false"), model) == 0.5
 
 
+def test_every_example_counts_for_the_clear_score(spark):
+    examples = spark.range(20_000).selectExpr("cast(id AS string) AS text", "'a' AS lang")
+    model = language_id.LanguageModel(language_id.ByteGru(1), ["a"], 64)
+
+    def scored(docs, *_):
+        # one text in a hundred has a low score
+        return docs.selectExpr("language", "'a' AS lang_pred", "if(text % 100 = 0, 0.25, 0.75) AS score")
+
+    with mock.patch.object(language_id, "identify", scored):
+        assert language_id.clear_score(examples, model, lost=0.00999) == 0.25
+        assert language_id.clear_score(examples, model, lost=0.01) == 0.75
+
+
 def test_copies_do_not_crowd_out_languages(spark):
     rows = [(t, lang) for t, lang in _texts(12, 5) for _ in range(200)]
     model = language_id.train(spark.createDataFrame(rows, "text string, lang string"), rows=12)

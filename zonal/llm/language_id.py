@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonal.llm.samples import distinct_sample
+from zonal.llm.thresholds import least_kept
 
 UNKNOWN = "und"
 
@@ -193,18 +194,16 @@ def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: s
     return docs.select(docs[key].cast("long").alias(key), docs[text]).mapInArrow(run, f"`{key}` long, lang_pred string, score double")
 
 
-def clear_score(examples: DataFrame, model: LanguageModel, lost: float = 0.005, rows: int = 4000, text: str = "text",
-                lang: str = "lang") -> float:
+def clear_score(examples: DataFrame, model: LanguageModel, lost: float = 0.005, text: str = "text", lang: str = "lang") -> float:
     """The highest score that loses at most a share ``lost`` of the texts whose language is told right.
 
-    ``examples`` are texts with a language that the model was not trained on; about
-    ``rows`` of them are looked at.  Without a right one the score is 0.5.
+    ``examples`` are texts with a language that the model was not trained on; all of
+    them count.  Without a right one the score is 0.5.
     """
     names = F.array(*[F.lit(name) for name in model.languages]).cast("array<string>")
     known = examples.select(examples[text].alias("text"), F.array_position(names, examples[lang].cast("string")).alias("language"))
-    found = identify(distinct_sample(known.where("language > 0"), rows), model, "language")
-    right = found.where(F.array_position(names, F.col("lang_pred")) == F.col("language"))
-    least = right.agg(F.expr(f"percentile_disc({lost}) WITHIN GROUP (ORDER BY score)")).first()[0]
+    found = identify(known.where("language > 0"), model, "language")
+    least = least_kept(found.where(F.array_position(names, F.col("lang_pred")) == F.col("language")), F.col("score"), lost)
     return 0.5 if least is None else least
 
 
