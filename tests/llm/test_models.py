@@ -8,7 +8,8 @@ from unittest import mock
 import numpy as np
 import pytest
 
-from zonal.llm import language_id, quality, samples, vector_search
+from zonal.llm import anomaly_rules, language_id, quality, samples, vector_search
+from zonal.session import ship_package
 
 SYLLABLES = {"aa": ["the", "ing", "er", "and"], "bb": ["eau", "ment", "é", "que"], "cc": ["sch", "ung", "ü", "keit"]}
 
@@ -71,6 +72,16 @@ def test_every_example_counts_for_the_clear_score(spark):
         assert language_id.clear_score(examples, model, lost=0.01) == 0.75
 
 
+def test_anomaly_rules_count_every_labelled_row(spark):
+    ship_package(spark)
+    columns = [f"{n} + id % 7 AS {c}" for n, c in enumerate(anomaly_rules.STATISTICS, 50)]
+    labelled = spark.range(30_000).selectExpr(*columns, "cast(id % 10 > 0 AS int) AS _good")
+    learnt = []
+    with mock.patch.object(anomaly_rules.IsolationForest, "learn", lambda forest, counts: learnt.append(counts)):
+        anomaly_rules.fit(labelled)
+    assert set(learnt[0].sum(axis=1)) == {27_000}
+
+
 def test_copies_do_not_crowd_out_languages(spark):
     rows = [(t, lang) for t, lang in _texts(12, 5) for _ in range(200)]
     model = language_id.train(spark.createDataFrame(rows, "text string, lang string"), rows=12)

@@ -1,21 +1,22 @@
 """Quality rules by isolation forest: documents whose text statistics are easily set apart.
 
-Trees split the statistics of ordinary documents at random; a row that few splits
-isolate is unusual.  The score that counts as unusual is set on labelled rows.
+Trees split the range of the statistics at random; a row that few splits set apart
+from ordinary documents is unusual.  Where ordinary documents lie, and which score counts
+as unusual, is told by all labelled rows: tasks count them, and only the counts are brought together.
 """
 
 from __future__ import annotations
 
 import string
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from zonal.llm.samples import distinct_sample
+from zonal.llm.thresholds import least_kept
 from zonal.session import cut_lineage
 
 SPACE, SYMBOLS = b" \t\n\v\f\r", b"#*$%&|<>"
@@ -61,72 +62,96 @@ def shares(rows: np.ndarray) -> np.ndarray:
                             distinct / one_word ** 0.9, upper / one_char, digits / one_char])
 
 
-@dataclass
 class IsolationForest:
-    """Random trees in flat arrays; a node's children stand side by side."""
-
-    feature: np.ndarray
-    split: np.ndarray
-    left: np.ndarray  # 0 marks a leaf
-    depth: np.ndarray  # of leaves, with the mean depth that their rows would still need
-    roots: np.ndarray
-    usual: float
-
-    @classmethod
-    def fit(cls, rows: np.ndarray, low: np.ndarray, high: np.ndarray, trees: int = 100, sample: int = 256,
-            seed: int = 7) -> IsolationForest:
-        """Grow on ``rows``.  Splits fall anywhere between ``low`` and ``high``, so they also
-        cut off regions where none of the rows lies but others may."""
+    """Random trees of ``levels`` splits.  Node ``i`` of a tree has the children 2 i + 1 and 2 i + 2.
+
+    Splits fall anywhere between ``low`` and ``high``, so they also cut off regions
+    where no ordinary row lies but others may."""
+
+    def __init__(self, low: np.ndarray, high: np.ndarray, trees: int = 100, levels: int = 8, seed: int = 7):
         random = np.random.default_rng(seed)
-        feature, split, left, depth, roots = [], [], [], [], []
-
-        def add() -> int:
-            for column in (feature, split, left, depth):
-                column.append(0)
-            return len(feature) - 1
-
-        size = min(sample, len(rows))
-        limit = int(np.ceil(np.log2(max(size, 2))))
-        for _ in range(trees):
-            roots.append(add())
-            todo = [(roots[-1], rows[random.choice(len(rows), size, replace=False)], low, high, 0)]
-            while todo:
-                node, part, a, b, level = todo.pop()
-                if len(part) < 2 or level == limit:
-                    depth[node] = level + mean_depth(len(part))
-                    continue
-                f = random.integers(len(a))
-                at = random.uniform(a[f], b[f])
-                below = part[:, f] <= at
-                feature[node], split[node], left[node] = f, at, add()
-                add()
-                cut = np.arange(len(a)) == f
-                todo += [(left[node], part[below], a, np.where(cut, at, b), level + 1),
-                         (left[node] + 1, part[~below], np.where(cut, at, a), b, level + 1)]
-        return cls(*map(np.array, (feature, split, left, depth, roots)), mean_depth(size))
+        self.levels, every = levels, np.arange(trees)
+        self.feature, self.split = np.zeros((trees, 2 ** levels - 1), int), np.zeros((trees, 2 ** levels - 1))
+        boxes = {0: (np.tile(low, (trees, 1)), np.tile(high, (trees, 1)))}
+        for node in range(2 ** levels - 1):
+            a, b = boxes.pop(node)
+            f = random.integers(a.shape[1], size=trees)
+            at = random.uniform(a[every, f], b[every, f])
+            self.feature[:, node], self.split[:, node] = f, at
+            boxes[2 * node + 1], boxes[2 * node + 2] = (a, b.copy()), (a.copy(), b)
+            boxes[2 * node + 1][1][every, f] = boxes[2 * node + 2][0][every, f] = at
+        self.depth = np.full((trees, 2 ** levels), float(levels))
+        self.usual = 1.0
+
+    def leaves(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """The leaf of every row, tree by tree."""
+        every = np.arange(len(rows))
+        for feature, split in zip(self.feature, self.split):
+            node = np.zeros(len(rows), int)
+            for _ in range(self.levels):
+                node = 2 * node + 1 + (rows[every, feature[node]] > split[node])
+            yield node - (2 ** self.levels - 1)
+
+    def count(self, rows: np.ndarray) -> np.ndarray:
+        """Rows in each leaf of each tree."""
+        return np.array([np.bincount(leaf, minlength=2 ** self.levels) for leaf in self.leaves(rows)])
+
+    def learn(self, counts: np.ndarray, sample: int = 256) -> None:
+        """Take over how ordinary rows lie, from the ``count`` of all of them.
+
+        A branch ends where fewer than two of ``sample`` rows would be left on average."""
+        total = counts[0].sum()
+        sample = min(sample, total)
+        self.usual = max(float(mean_depth(np.array(sample))), 1e-9)
+        held = counts * (sample / total)
+        self.depth = self.levels + mean_depth(held)
+        for level in range(self.levels - 1, -1, -1):
+            held = held.reshape(len(held), -1, 2).sum(axis=2)
+            ends = np.repeat(held < 2, 2 ** (self.levels - level), axis=1)
+            self.depth = np.where(ends, level, self.depth)
 
     def score(self, rows: np.ndarray) -> np.ndarray:
         """0 to 1; the shorter the mean path to a row's leaf, the higher."""
         total = np.zeros(len(rows))
-        every = np.arange(len(rows))
-        for root in self.roots:
-            node = np.full(len(rows), root)
-            while (inner := self.left[node] > 0).any():
-                beyond = rows[every, self.feature[node]] > self.split[node]
-                node = np.where(inner, self.left[node] + beyond, node)
-            total += self.depth[node]
-        return 2.0 ** (-total / len(self.roots) / max(self.usual, 1e-9))
+        for depth, leaf in zip(self.depth, self.leaves(rows)):
+            total += depth[leaf]
+        return 2.0 ** (-total / len(self.depth) / self.usual)
 
 
-def mean_depth(n: int) -> float:
+def mean_depth(n: np.ndarray) -> np.ndarray:
     """Mean depth at which a random binary tree of ``n`` rows isolates one."""
-    return 0.0 if n < 2 else 2 * (np.log(n - 1) + 0.5772156649 - (n - 1) / n) if n > 2 else 1.0
+    others = np.maximum(n - 1, 1)
+    return np.where(n < 2, 0.0, 2 * (np.log(others) + 0.5772156649 + 0.5 / others - others / (others + 1)))
+
+
+def fit(labelled: DataFrame) -> IsolationForest | None:
+    """A forest over the range of all ``labelled`` rows (STATISTICS, ``_good``) that knows how all good ones lie; None without good ones."""
+    def table(batch: pa.RecordBatch) -> np.ndarray:
+        return shares(np.column_stack([batch.column(c).to_numpy(zero_copy_only=False) for c in STATISTICS]))
 
+    def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                rows = table(batch)
+                yield pa.record_batch([pa.array(range(rows.shape[1])), pa.array(rows.min(axis=0)), pa.array(rows.max(axis=0))], names=["f", "low", "high"])
+
+    good = labelled.where("_good = 1")
+    if good.isEmpty():
+        return None
+    found = labelled.mapInArrow(ranges, "f long, low double, high double").groupBy("f").agg(F.min("low"), F.max("high")).orderBy("f").collect()
+    forest = IsolationForest(np.array([r[1] for r in found]), np.array([r[2] for r in found]))
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(forest.count(table(batch)) for batch in batches if batch.num_rows)
+        if not np.isscalar(total):
+            yield pa.record_batch([pa.array(range(total.size)), pa.array(total.ravel())], names=["leaf", "n"])
 
-def calibrate(scores: np.ndarray, good: np.ndarray, lost: float) -> float:
-    """The score from which rows are rejected: it catches the most bad labelled rows
-    while at most a share ``lost`` of the good ones goes.  Without good rows nothing is rejected."""
-    return float(np.quantile(scores[good], 1 - lost, method="higher")) + 1e-9 if good.any() else 2.0
+    # one number for each leaf, whatever the number of rows
+    counts = np.zeros(forest.depth.shape, np.int64)
+    for leaf, n in good.mapInArrow(places, "leaf long, n long").groupBy("leaf").agg(F.sum("n")).collect():
+        counts.flat[leaf] = n
+    forest.learn(counts)
+    return forest
 
 
 def statistics(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -141,34 +166,30 @@ def statistics(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     return docs.select(docs[key].cast("long").alias(key), docs[text]).mapInArrow(run, schema)
 
 
-def judge(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
-          labelled_rows: int = 20_000, lost: float = 0.005) -> DataFrame:
-    """``key``, STATISTICS, ``base_failed``, ``anomaly`` (0 to 1) and ``kept`` for every row.
-
-    A document fails the base rules with under 50 words or with over half of them
-    in repeated windows.  The forest grows on the good ones of at most
-    ``labelled_rows`` rows of ``labels`` (1 good, 0 bad), and the threshold lets
-    at most a share ``lost`` of those go.  Without labelled rows only the base
-    rules decide.
-    """
-    stats = cut_lineage(statistics(docs, key, text))
-    known = labels.where(labels[label].isNotNull()).select(labels[key].alias("_id"), labels[label].cast("int").alias("_good"))
-    labelled = stats.join(known, stats[key] == known["_id"]).where("n_words >= 50").select("_id", *STATISTICS, "_good")
-    sample = distinct_sample(labelled, labelled_rows).orderBy(F.xxhash64("_id"), "_good").limit(labelled_rows)
-    rows = np.array([tuple(r) for r in sample.select(*STATISTICS, "_good").collect()], dtype=np.int64).reshape(-1, len(STATISTICS) + 1)
-    good = rows[:, -1] == 1
-    forest, limit = None, 2.0
-    if good.any():
-        table = shares(rows[:, :-1])
-        forest = IsolationForest.fit(table[good], table.min(axis=0), table.max(axis=0))
-        limit = calibrate(forest.score(table), good, lost)
-
+def with_anomaly(rows: DataFrame, forest: IsolationForest | None) -> DataFrame:
+    """``rows`` with ``anomaly``, the forest's score of their STATISTICS; 0 without a forest."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             table = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False) for c in STATISTICS])
             score = forest.score(shares(table)) if forest else np.zeros(len(table))
             yield pa.record_batch([*batch.columns, pa.array(score)], names=[*batch.schema.names, "anomaly"])
 
-    scored = stats.mapInArrow(run, ", ".join([f"`{key}` long", *(f"{c} long" for c in STATISTICS), "anomaly double"]))
+    return rows.mapInArrow(run, T.StructType([*rows.schema.fields, T.StructField("anomaly", T.DoubleType())]))
+
+
+def judge(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", lost: float = 0.005) -> DataFrame:
+    """``key``, STATISTICS, ``base_failed``, ``anomaly`` (0 to 1) and ``kept`` for every row.
+
+    A document fails the base rules with under 50 words or with over half of them
+    in repeated windows.  The forest learns from all good rows of ``labels``
+    (1 good, 0 bad), and the threshold lets at most a share ``lost`` of
+    those go.  Without labelled rows only the base rules decide.
+    """
+    stats = cut_lineage(statistics(docs, key, text))
+    known = labels.where(labels[label].isNotNull()).select(labels[key].alias("_id"), labels[label].cast("int").alias("_good"))
+    labelled = cut_lineage(stats.join(known, stats[key] == known["_id"]).where("n_words >= 50").select("_id", *STATISTICS, "_good").distinct())
+    forest = fit(labelled)
+    usual = 1 - F.col("anomaly")
+    least = least_kept(with_anomaly(labelled.where("_good = 1"), forest), usual, lost) if forest else 0.0
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return scored.withColumns({"base_failed": failed, "kept": ~failed & (F.col("anomaly") < limit)})
+    return with_anomaly(stats, forest).withColumns({"base_failed": failed, "kept": ~failed & (usual >= least)})
