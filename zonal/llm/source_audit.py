@@ -29,7 +29,14 @@ CELLS = 100_000
 
 def terms(text: Column) -> Column:
     """Runs of letters and of characters beyond ASCII, in order; A to Z become small, null has none."""
-    return F.filter(F.split(F.translate(text, UPPER, LOWER), NOT_TERM), lambda t: t != "")
+    def small(t: Column) -> Column:
+        # replacing letter by letter takes many times as long as lower(), which does the same to ASCII
+        return F.when(F.octet_length(t) == F.length(t), F.lower(t)).otherwise(F.translate(t, UPPER, LOWER))
+
+    def found(t: Column) -> Column:
+        return F.filter(F.split(t, NOT_TERM), lambda term: term != "")
+
+    return F.when(F.octet_length(text) == F.length(text), found(F.lower(text))).otherwise(F.transform(found(text), small))
 
 
 def term_counts(docs: DataFrame, least_docs: int) -> tuple[DataFrame, DataFrame]:
