@@ -10,7 +10,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from zonal.llm import packing, piece_lattice, token_counts
+from zonal.llm import packing, piece_lattice, queries, token_counts
 
 TEXTS = [None, "", " ", "a  b", " x y ", "\n\na\n b", "x<|endoftext|> y, it's", "a\x1cb\tc", "Ärger über ΣΑΣ, œuvre!", "漢字 かな 🎉",
          "été été", "the the the", "the the the", "z " * 5000, "word." * 900]
@@ -76,3 +76,13 @@ def test_piece_ids_equal_the_library_and_decode_back(spark, docs):
     got = encoded.join(piece_lattice.decode(encoded, pieces), "row").select("doc_id", "ids", "text").collect()
     want = [(r["doc_id"], library.encode(r["text"] or ""), r["text"] or "") for r in rows.collect()]
     assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
+
+
+def test_pieces_of_long_words_are_found_without_a_shuffle(spark, tmp_path):
+    library = sentencepiece.SentencePieceProcessor(model_file=_file("piece_bpe_32k.model"))
+    # made up for the test: one word of letters and digits, as in encoded files, and words that repeat
+    texts = ["".join(chr(48 + i * i * 7 % 75) for i in range(50_000)), "the pieces of the words " * 2000]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.piece_ids(spark, str(tmp_path))
+    assert sorted((r["doc_id"], r["ids"], r["decoded"]) for r in found.collect()) == [(i, library.encode(t), t) for i, t in enumerate(texts)]
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()

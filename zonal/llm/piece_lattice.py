@@ -1,132 +1,66 @@
-"""SentencePiece encoding and decoding as joins with the piece table.
+"""SentencePiece encoding and decoding of whole tables.
 
-Words are cut where no piece could span, and every distinct segment is taken apart once: its substrings up to the longest piece
-are joined with the piece table, the matches are gathered as the segment's lattice,
-and a fold over the lattice picks the pieces.  For a unigram model the fold keeps
-the best-scoring path; for a byte-pair model it applies the best-scoring merge
-until none is left, as such a model's scores order merges and do not add up.
+A byte-pair model's scores order merges and do not add up along a path, so words are taken
+apart by merges.  No piece spans two words, so a text's ids are those of its words.  Texts stay where
+they are read: neither words nor ids are shuffled.  The vocabulary, which has a fixed size, goes to
+all tasks, and every Python worker keeps the ids of words that it has met.
 """
 
 from __future__ import annotations
 
-import sentencepiece
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from zonal.llm.piece_merges import Vocabulary
 from zonal.llm.stored import stored
 
-BLANK = "▁"
-EDGE = "array<struct<rank:int,start:int,end:int,id:int>>"
-
-
-def piece_table(spark: SparkSession, model_file: str) -> DataFrame:
-    """(``piece``, ``id``, ``rank``, ``byte``) of a byte-pair model; lower ranks merge first.
-
-    ``byte`` is the value of a byte piece, else null; control pieces are left out.
-    """
-    model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-    rows = []
-    for i in range(model.get_piece_size()):
-        if model.is_byte(i):
-            rows.append((None, i, 0, int(model.id_to_piece(i)[3:-1], 16)))
-        elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
-            rows.append((model.id_to_piece(i), i, -int(model.get_score(i)), None))
-    return spark.createDataFrame(rows, "piece string, id int, rank int, byte int")
+#: texts whose new words are taken apart together
+TEXTS = 500
 
 
-def words_of(text: Column) -> Column:
-    """A text's words, each with the blanks before it; no piece spans two of them."""
-    marked = F.concat(F.lit(BLANK), F.translate(text, " ", BLANK))
-    return F.when(F.length(text) > 0, F.split(marked, f"(?<=[^{BLANK}])(?={BLANK})")).otherwise(F.array().cast("array<string>"))
+def piece_table(spark: SparkSession, model_file: str) -> Broadcast[Vocabulary]:
+    """The pieces of a byte-pair model, for all tasks."""
+    return spark.sparkContext.broadcast(Vocabulary(model_file))
 
 
-def merged(edges: Column, length: Column) -> Column:
-    """Boundaries between the pieces of a word: merges fold over all of its characters.
+def encode(docs: DataFrame, pieces: Broadcast[Vocabulary], key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(``key``, ``row``, ``ids``) for every row: the ids of its text, without begin or end marks.
 
-    ``edges`` come best first.  An edge can merge if exactly one boundary lies inside it.
+    Null and empty texts have no ids.  Rows may repeat a ``key`` or have none; ``row`` tells them apart.
     """
 
-    def step(cuts: Column, _: Column) -> Column:
-        ready = F.filter(edges, lambda e: (F.array_position(cuts, e["start"]) > 0)
-                         & (F.array_position(cuts, e["end"]) - F.array_position(cuts, e["start"]) == 2))
-        return F.transform(F.array(F.get(ready, F.lit(0))), lambda e: F.when(e.isNull(), cuts).otherwise(
-            F.filter(cuts, lambda c: (c <= e["start"]) | (c >= e["end"]))))[0]
-
-    return F.aggregate(F.sequence(F.lit(1), length), F.sequence(F.lit(0), length), step)
-
-
-def numbered_apart(texts: DataFrame, name: str) -> DataFrame:
-    """(``n``, ``name``): distinct texts with a number, so that rows about their parts need not carry them."""
-    return stored(texts.distinct().toDF(name).withColumn("n", F.monotonically_increasing_id()), name)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), TEXTS):
+                some = batch.slice(start, TEXTS)
+                ids = pieces.value.encode(some.column(2).to_pylist())
+                ends = np.cumsum([0, *map(len, ids)]) // 4
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+                yield pa.record_batch([some.column(0), some.column(1), lists], names=found.names)
 
+    rows = docs.select(docs[key].alias(key), F.monotonically_increasing_id().alias("row"), docs[text])
+    found = T.StructType([*rows.schema.fields[:2], T.StructField("ids", T.ArrayType(T.IntegerType()))])
+    return stored(rows.mapInArrow(run, found), "encoded")
 
-def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
-    """(``word``, ``ids``) for every row of ``words``, which has a number ``n`` for each distinct ``word``."""
-    table = pieces.where("piece is not null")
-    longest = table.agg(F.max(F.length("piece"))).first()[0]
-    size = F.length("word")
-    spots = words.select("n", F.explode(F.flatten(F.transform(F.sequence(F.lit(0), size - 1), lambda i: F.transform(
-        F.sequence(i + 1, F.least(size, i + longest)), lambda j: F.struct(i.alias("start"), j.alias("end"), F.substring("word", i + 1, j - i).alias("piece")))))).alias("s"))
-    # the piece table is a vocabulary: it has a fixed size
-    found = spots.select("n", "s.*").join(F.broadcast(table), "piece").groupBy("n").agg(
-        F.array_sort(F.collect_list(F.struct("rank", "start", "end", "id"))).cast(EDGE).alias("edges"))
-    edges = words.join(found, "n", "left").select("word", F.coalesce("edges", F.array().cast(EDGE)).alias("edges"))
-    cuts = edges.select("word", "edges", merged(F.filter("edges", lambda e: e["end"] > e["start"] + 1), size).alias("cuts"))
-    first_byte = pieces.where("byte = 0").select("id").first()[0]
 
-    def ids(start: Column, end: Column) -> Column:
-        whole = F.filter("edges", lambda e: (e["start"] == start) & (e["end"] == end))
-        code = F.hex(F.encode(F.substring("word", start + 1, end - start), "UTF-8"))
-        spelled = F.transform(F.sequence(F.lit(1), F.length(code) - 1, F.lit(2)),
-                              lambda i: F.conv(F.substring(code, i, F.lit(2)), 16, 10).cast("int") + first_byte)
-        return F.when(F.size(whole) > 0, F.transform(whole, lambda e: e["id"])).otherwise(spelled)
+def text_of(ids: Column, pieces: Broadcast[Vocabulary]) -> Column:
+    """The text that ``ids`` stand for; empty for null."""
 
-    return cuts.select("word", F.flatten(F.transform(F.slice("cuts", F.lit(1), F.size("cuts") - 1), lambda c, i: ids(
-        c, F.element_at("cuts", i + 2)))).alias("ids"))
+    @F.arrow_udf("string")
+    def read(lists: pa.Array) -> pa.Array:
+        flat = lists.flatten().to_numpy(zero_copy_only=False)
+        ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
+        return pa.array([pieces.value.text(flat[start:end].tolist()) for start, end in zip([0, *ends], ends)], pa.string())
 
+    return read(ids)
 
-def segments_of(words: DataFrame, pieces: DataFrame) -> DataFrame:
-    """(``n``, ``word``, ``segments``): numbered words cut between characters that no piece holds side by side.
 
-    Nothing merges across such a cut.  Texts without blanks are one word each, and in many
-    scripts fall into short segments."""
-    def pairs(text: str) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.length(text) - 1), lambda i: F.substring(text, i, F.lit(2)))
-
-    side_by_side = pieces.where("length(piece) > 1").select(F.explode(pairs("piece")).alias("pair")).distinct()
-    spots = words.where("length(word) > 1").select("n", F.posexplode(pairs("word")).alias("at", "pair"))
-    # pairs of a vocabulary: of a fixed size
-    cuts = spots.join(F.broadcast(side_by_side), "pair", "left_anti").groupBy("n").agg(F.array_sort(F.collect_list(F.col("at") + 1)).alias("cuts"))
-    whole = words.join(cuts, "n", "left").withColumn("cuts", F.coalesce("cuts", F.array().cast("array<int>")))
-    starts = F.concat(F.array(F.lit(0)), "cuts")
-    ends = F.concat("cuts", F.array(F.length("word")))
-    return whole.select("n", "word", F.zip_with(starts, ends, lambda i, j: F.substring("word", i + 1, j - i)).alias("segments"))
-
-
-def _in_order(rows: DataFrame, key: str) -> DataFrame:
-    """(``key``, ``ids``): the ids of all parts with the same key, by ``pos``."""
-    return rows.groupBy(key).agg(F.flatten(F.array_sort(F.collect_list(F.struct("pos", "ids")))["ids"]).alias("ids"))
-
-
-def encode(docs: DataFrame, pieces: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(``key``, ``row``, ``ids``) for every row: the ids of its text, without begin or end marks.
-
-    Null and empty texts have no ids.  Rows may repeat a ``key`` or have none; ``row`` tells them apart.
-    """
-    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), docs[key].alias(key), words_of(F.coalesce(docs[text], F.lit(""))).alias("words")), "words")
-    spread = rows.select("row", F.posexplode("words").alias("pos", "word"))
-    segments = stored(segments_of(numbered_apart(spread.select("word"), "word"), pieces), "segments")
-    parts = segments.select("n", F.posexplode("segments").alias("pos", "segment"))
-    known = encode_words(numbered_apart(parts.select("segment"), "word"), pieces).withColumnRenamed("word", "segment")
-    of_words = segments.select("n", "word").join(_in_order(parts.join(known, "segment"), "n"), "n")
-    found = _in_order(spread.join(of_words, "word"), "row")
-    return rows.select(key, "row").join(found, "row", "left").select(key, "row", F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
-
-
-def decode(encoded: DataFrame, pieces: DataFrame, key: str = "row") -> DataFrame:
-    """(``key``, ``text``) from ids: pieces side by side, byte pieces read as UTF-8; ``key`` must be unique."""
-    shown = pieces.select("id", F.coalesce(F.hex(F.encode("piece", "UTF-8")), F.lpad(F.hex("byte"), 2, "0")).alias("code"))
-    spread = encoded.select(key, F.posexplode_outer("ids").alias("pos", "id")).join(F.broadcast(shown), "id", "left")
-    whole = spread.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("pos", F.coalesce("code", F.lit("")).alias("code")))).alias("p"))
-    text = F.translate(F.decode(F.unhex(F.array_join(F.col("p.code"), "")), "UTF-8"), BLANK, " ")
-    return whole.select(key, F.substring(text, F.lit(2), F.length(text)).alias("text"))
+def decode(encoded: DataFrame, pieces: Broadcast[Vocabulary], key: str = "row") -> DataFrame:
+    """(``key``, ``text``) for every row of ids."""
+    return encoded.select(key, text_of(F.col("ids"), pieces).alias("text"))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from zonal.llm import (
     anomaly_rules, conversation_trie, language_id, license_scan, packing, piece_lattice, quality, secret_scan, simhash, source_audit,
     source_mix, token_counts as tokens, vector_search)
-from zonal.llm.stored import stored
 from zonal.session import ship_package
 
 TOKEN_LIMIT = 512
@@ -78,9 +77,8 @@ def licenses(spark: SparkSession, folder: str) -> DataFrame:
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document, and the text that they decode to."""
     pieces = piece_lattice.piece_table(spark, tokenizer("piece_bpe_32k.model"))
-    encoded = stored(piece_lattice.encode(read(spark, folder, "documents"), pieces), "encoded")
-    decoded = piece_lattice.decode(encoded, pieces).withColumnRenamed("text", "decoded")
-    return encoded.join(decoded, "row").select("doc_id", "ids", F.size("ids").alias("n_pieces"), "decoded")
+    encoded = piece_lattice.encode(read(spark, folder, "documents"), pieces)
+    return encoded.select("doc_id", "ids", F.size("ids").alias("n_pieces"), piece_lattice.text_of(F.col("ids"), pieces).alias("decoded"))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
